@@ -7,15 +7,33 @@ over tokens is divided by its Euclidean norm and stored as float. Text without
 a token (NULL, empty, punctuation only) has no vector.
 
 It is a random projection of the words: it measures word overlap, not meaning.
-It runs entirely as Spark SQL expressions, so it needs no Python on executors
-and the same expression serves any text column. A learned sentence model can be
-used instead through ``chainlens.operators.embedding.onnx_encoder``.
+A learned sentence model can be used instead through
+``chainlens.operators.embedding.onnx_encoder``.
+
+Two implementations compute bit-identical vectors (the pre-normalisation sums
+are exact half-integers, so summation order cannot change them):
+
+* ``hash_encode_sql`` -- pure Spark SQL expressions. Spark evaluates the
+  per-token lambdas interpretively, at about a millisecond per token, so it is
+  used only for short labels and phrases (a handful of distinct values).
+* ``hash_encode`` -- an Arrow-batched pandas UDF that hashes with ``hashlib``
+  and sums with NumPy, caching each token's digits per worker; used for free
+  text columns.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 DIMENSION = 64
 TOKEN_PATTERN = "[a-z0-9]+"
@@ -34,7 +52,7 @@ def _hex_digits(hex_string: Column) -> Column:
     )
 
 
-def hash_encode(text: Column | str) -> Column:
+def hash_encode_sql(text: Column | str) -> Column:
     """Spark expression computing the encoder vector (``array<float>``) of ``text``."""
     if isinstance(text, str):
         text = F.col(text)
@@ -54,3 +72,50 @@ def has_token(text: Column | str) -> Column:
     if isinstance(text, str):
         text = F.col(text)
     return F.coalesce(F.size(tokens(text)) > 0, F.lit(False))
+
+
+_TOKEN_RE = re.compile(TOKEN_PATTERN)
+_DIGITS: dict[str, np.ndarray] = {}
+_CACHE_LIMIT = 1_000_000
+
+
+def _token_digits(tok: str) -> np.ndarray:
+    d = _DIGITS.get(tok)
+    if d is None:
+        h = hashlib.sha256(tok.encode("utf-8")).hexdigest()
+        d = np.array([int(c, 16) for c in h[:DIMENSION]], dtype=np.float64) - 7.5
+        if len(_DIGITS) < _CACHE_LIMIT:
+            _DIGITS[tok] = d
+    return d
+
+
+def encode_text(text: str | None) -> np.ndarray | None:
+    """The encoder vector of one text in plain Python (``float32``), or None without a token."""
+    if text is None:
+        return None
+    counts = Counter(_TOKEN_RE.findall(text.lower()))
+    if not counts:
+        return None
+    v = np.zeros(DIMENSION, dtype=np.float64)
+    for tok, n in counts.items():
+        v += n * _token_digits(tok)
+    length = math.sqrt(float(np.dot(v, v)))
+    if length == 0:
+        return None
+    return (v / length).astype(np.float32)
+
+
+@F.pandas_udf(ArrayType(FloatType()))
+def _encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        yield pd.Series([encode_text(t) if isinstance(t, str) else None for t in texts], dtype=object)
+
+
+def hash_encode(text: Column | str) -> Column:
+    """The encoder vector (``array<float>``) of a free-text column, computed in Arrow batches."""
+    from chainlens.session import ship_package
+
+    ship_package()
+    if isinstance(text, str):
+        text = F.col(text)
+    return _encode_batches(text)

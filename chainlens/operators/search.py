@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import vectors as V
 from chainlens.operators.broadcast import bounded_collect
+from chainlens.session import ship_package
 
 MAX_PROBES_PER_PASS = 50_000
 
@@ -169,6 +170,7 @@ def batch_top_k(corpus: DataFrame, key: str, vector: str, probes: DataFrame, pro
     is shipped to every task only after a count proves it small; larger probe
     sets are processed in slices of at most ``MAX_PROBES_PER_PASS`` probes.
     """
+    ship_package(corpus.sparkSession)
     probes = probes.where(F.col(probe_vector_col).isNotNull()).select(probe_key, probe_vector_col)
     n_probes = probes.count()
     slices = max(1, -(-n_probes // MAX_PROBES_PER_PASS))
