@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import vectors as V
 from chainlens.operators import concepts as C
+from chainlens.plans.sqltext import label_score_ctes
 from chainlens.sources import read_table
 
 
@@ -282,3 +283,106 @@ def expedite_skus_per_warehouse(spark: SparkSession, root: str, k: int = 10) ->
                                                    F.col("item_id"))
     ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("warehouse_id", "rank", "item_id", "item_name", "heavy_score", "delay_score")
+
+
+# ---------------------------------------------------------------------------
+# The same rankings in DuckDB SQL, written over the plain joins (test oracles)
+# ---------------------------------------------------------------------------
+
+_WI = label_score_ctes("wi", "stock_items", "weight_category",
+                       {"w_heavy": C.HEAVY_ITEMS, "w_light": C.LIGHT_ITEMS, "w_medium": C.MEDIUM_ITEMS})
+_RD = label_score_ctes("rd", "supplier_reviews", "transit_delay_category",
+                       {"d_low": C.LOW_DELAY, "d_fast": C.FAST_DELIVERY})
+_NAMES = ("(SELECT string_agg(x.item_name, ', ' ORDER BY x.item_name) FROM stock_items x "
+          "WHERE x.supplier_id = a.supplier_id) AS item_names")
+_IR = """SELECT i.supplier_id, i.item_id, i.item_name, i.quantity_in_stock, i.weight_category, r.review_id, r.rating,
+          wi.w_heavy, wi.w_medium, rd.d_low, rd.d_fast
+   FROM stock_items i JOIN supplier_reviews r ON r.supplier_id = i.supplier_id
+   LEFT JOIN wi ON wi.label = i.weight_category LEFT JOIN rd ON rd.label = r.transit_delay_category"""
+
+_RELIABLE = f"""WITH {_WI}, {_RD},
+a AS (SELECT supplier_id, CAST(avg(quantity_in_stock) AS DOUBLE) AS avg_stock, avg(CAST(rating AS DOUBLE)) AS avg_rating,
+             avg(d_low) AS avg_delay_dist, sum(quantity_in_stock) AS s, count(quantity_in_stock) AS n,
+             sum(rating) AS rs, count(rating) AS rn
+      FROM ({_IR}) GROUP BY supplier_id),
+f AS (SELECT * FROM a WHERE n > 0 AND s > 100 * n AND rn > 0 AND rs >= 4.0 * rn)"""
+
+RELIABLE_SUPPLIERS_SQL = f"""{_RELIABLE}
+SELECT supplier_id, avg_stock, avg_rating, avg_delay_dist FROM f
+ORDER BY round(avg_delay_dist, 6) NULLS LAST, supplier_id LIMIT 10"""
+
+RELIABLE_SUPPLIERS_WITH_ITEMS_SQL = f"""{_RELIABLE}
+SELECT a.supplier_id, s.supplier_name, s.contact_name, a.avg_stock, a.avg_rating, a.avg_delay_dist, {_NAMES}
+FROM f a JOIN suppliers s ON s.supplier_id = a.supplier_id
+ORDER BY round(a.avg_delay_dist, 6) NULLS LAST, a.supplier_id LIMIT 10"""
+
+
+def _item_concept_sql(col: str, out: str) -> str:
+    return f"""WITH {_WI}
+SELECT i.supplier_id, count(*) AS item_count, avg(wi.{col}) AS {out}
+FROM stock_items i LEFT JOIN wi ON wi.label = i.weight_category GROUP BY i.supplier_id
+ORDER BY round({out}, 6) NULLS LAST, supplier_id NULLS LAST LIMIT 5"""
+
+
+HEAVY_ITEM_SUPPLIERS_SQL = _item_concept_sql("w_heavy", "avg_heavy_dist")
+LIGHT_ITEM_SUPPLIERS_SQL = _item_concept_sql("w_light", "avg_light_dist")
+
+HEAVY_FAST_SUPPLIERS_SQL = f"""WITH {_WI}, {_RD},
+a AS (SELECT supplier_id, avg(w_heavy) AS avg_heavy_dist, avg(d_low) AS avg_delay_dist FROM ({_IR}) GROUP BY 1)
+SELECT a.supplier_id, s.supplier_name, s.contact_name, a.avg_heavy_dist, a.avg_delay_dist, {_NAMES}
+FROM a JOIN suppliers s ON s.supplier_id = a.supplier_id
+ORDER BY round(a.avg_heavy_dist, 6) NULLS LAST, round(a.avg_delay_dist, 6) NULLS LAST, a.supplier_id LIMIT 10"""
+
+SUPPLIER_DELAY_CONSISTENCY_SQL = f"""WITH {_WI}, {_RD},
+m AS (SELECT supplier_id, weight_category, avg(d_low) AS m FROM ({_IR}) GROUP BY 1, 2),
+a AS (SELECT supplier_id, max(m) - min(m) AS delay_range, stddev_pop(m) AS delay_stddev, avg(m) AS overall_avg_delay
+      FROM m GROUP BY 1)
+SELECT a.supplier_id, s.supplier_name, {_NAMES}, a.delay_range, a.delay_stddev, a.overall_avg_delay
+FROM a JOIN suppliers s ON s.supplier_id = a.supplier_id
+ORDER BY round(a.delay_range, 6) NULLS LAST, round(a.overall_avg_delay, 6) NULLS LAST, a.supplier_id LIMIT 10"""
+
+LOWEST_STOCK_ITEMS_SQL = """SELECT item_id, item_name, quantity_in_stock FROM stock_items
+WHERE quantity_in_stock IS NOT NULL ORDER BY quantity_in_stock, item_id LIMIT 10"""
+
+HIGHEST_STOCK_ITEMS_SQL = """SELECT item_id, item_name, quantity_in_stock FROM stock_items
+WHERE quantity_in_stock IS NOT NULL ORDER BY quantity_in_stock DESC, item_id LIMIT 10"""
+
+WAREHOUSE_ON_HAND_SQL = """SELECT w.warehouse_id, CAST(sum(i.quantity_in_stock) AS BIGINT) AS total_on_hand
+FROM warehouses w JOIN stock_items i ON i.supplier_id = w.supplier_id GROUP BY w.warehouse_id
+ORDER BY total_on_hand NULLS LAST, warehouse_id LIMIT 5"""
+
+HEAVY_FAST_WAREHOUSES_SQL = f"""WITH {_WI}, {_RD}
+SELECT w.warehouse_id, avg(j.w_heavy) AS avg_heavy_score, avg(j.d_fast) AS avg_fast_score
+FROM warehouses w JOIN ({_IR}) j ON j.supplier_id = w.supplier_id GROUP BY w.warehouse_id
+ORDER BY round(avg_heavy_score, 6) NULLS LAST, round(avg_fast_score, 6) NULLS LAST, warehouse_id LIMIT 5"""
+
+
+def _reliability_sql(extra: str) -> str:
+    return f"""WITH {_WI}, {_RD},
+a AS (SELECT j.supplier_id, avg(j.d_low) AS avg_delay, stddev_pop(j.d_low) AS delay_stddev
+      FROM ({_IR}) j JOIN warehouses w ON w.supplier_id = j.supplier_id GROUP BY 1)
+SELECT a.supplier_id, s.supplier_name, a.avg_delay, a.delay_stddev
+FROM a JOIN suppliers s ON s.supplier_id = a.supplier_id {extra}
+ORDER BY round(a.delay_stddev, 6) NULLS LAST, a.supplier_id LIMIT 5"""
+
+
+MEDIUM_GOODS_RELIABILITY_SQL = _reliability_sql("")
+MEDIUM_GOODS_RELIABILITY_FILTERED_SQL = _reliability_sql(
+    "WHERE a.supplier_id IN (SELECT i.supplier_id FROM stock_items i JOIN wi ON wi.label = i.weight_category "
+    "WHERE wi.w_medium <= 1.0)")
+
+EXPEDITE_HEAVY_SKUS_SQL = f"""WITH {_WI}, {_RD}
+SELECT j.item_id, j.item_name, w.warehouse_id, j.review_id, j.w_heavy AS heavy_score, j.d_low AS delay_score
+FROM ({_IR}) j JOIN warehouses w ON w.supplier_id = j.supplier_id
+ORDER BY round(heavy_score, 6) NULLS LAST, round(delay_score, 6) NULLS LAST, item_id, warehouse_id, review_id
+LIMIT 10"""
+
+EXPEDITE_SKUS_PER_WAREHOUSE_SQL = f"""WITH {_WI}, {_RD},
+c AS (SELECT w.warehouse_id, i.item_id, i.item_name, wi.w_heavy AS heavy_score,
+             (SELECT avg(rd.d_low) FROM supplier_reviews r LEFT JOIN rd ON rd.label = r.transit_delay_category
+              WHERE r.supplier_id = i.supplier_id) AS delay_score
+      FROM warehouses w JOIN stock_items i ON i.supplier_id = w.supplier_id
+      LEFT JOIN wi ON wi.label = i.weight_category),
+r AS (SELECT *, row_number() OVER (PARTITION BY warehouse_id ORDER BY round(heavy_score, 6) NULLS LAST,
+                                   round(delay_score, 6) NULLS LAST, item_id) AS rank FROM c)
+SELECT warehouse_id, CAST(rank AS INT) AS rank, item_id, item_name, heavy_score, delay_score FROM r WHERE rank <= 10"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.dates import parse_date_text
 from chainlens.functions.text import collapse_ws, normalize_label, strip_ws
+from chainlens.plans.sqltext import norm_label, parsed_day, trim_ws
 from chainlens.sources import read_table
 
 OPEN_STATUSES = ("pending", "shipped", "in transit")
@@ -306,3 +307,167 @@ def approx_distinct_items_per_supplier(spark: SparkSession, root: str, rsd: floa
     j = lines.join(orders, "order_id")
     return j.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("lines"),
                                         F.approx_count_distinct("item_id", rsd).alias("distinct_items"))
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated in DuckDB SQL (test oracles)
+# ---------------------------------------------------------------------------
+
+_DELIVERED = f"""SELECT *, datediff('day', expected_delivery, day) AS days_late FROM (
+  SELECT *, {parsed_day('actual_delivery')} AS day FROM purchase_orders)
+  WHERE expected_delivery IS NOT NULL AND day IS NOT NULL"""
+
+_LINES_WITH_ORDERS = """SELECT l.*, o.order_date, o.supplier_id AS order_supplier_id
+  FROM (SELECT DISTINCT * FROM order_lines) l JOIN purchase_orders o ON l.order_id = o.order_id"""
+
+WAREHOUSE_UTILIZATION_SQL = """
+SELECT w.warehouse_id, w.capacity, coalesce(l.level_rows, 0) AS level_rows,
+       CAST(coalesce(l.held, 0) AS DECIMAL(38,4)) AS held,
+       CASE WHEN w.capacity IS NULL OR w.capacity = 0 THEN NULL
+            ELSE CAST(coalesce(l.held, 0) AS DOUBLE) / CAST(w.capacity AS DOUBLE) END AS utilization
+FROM warehouses w LEFT JOIN (SELECT warehouse_id, count(*) AS level_rows, sum(quantity_in_stock) AS held
+                             FROM stock_levels GROUP BY warehouse_id) l ON l.warehouse_id = w.warehouse_id"""
+
+ITEMS_WITHOUT_ACTIVITY_SQL = """
+SELECT item_id, item_name, supplier_id, quantity_in_stock FROM stock_items i
+WHERE NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.item_id = i.item_id)
+  AND NOT EXISTS (SELECT 1 FROM stock_levels s WHERE s.item_id = i.item_id)
+  AND NOT EXISTS (SELECT 1 FROM maintenance_logs m WHERE m.item_id = i.item_id)"""
+
+SUPPLIER_SCORECARD_SQL = f"""
+WITH d AS (SELECT supplier_id, expected_delivery, {parsed_day('actual_delivery')} AS day FROM purchase_orders)
+SELECT s.supplier_id, s.supplier_name,
+  (SELECT count(*) FROM stock_items i WHERE i.supplier_id = s.supplier_id) AS item_count,
+  (SELECT count(*) FROM supplier_reviews r WHERE r.supplier_id = s.supplier_id) AS review_count,
+  (SELECT avg(CAST(rating AS DOUBLE)) FROM supplier_reviews r WHERE r.supplier_id = s.supplier_id) AS avg_rating,
+  (SELECT count(*) FROM purchase_orders o WHERE o.supplier_id = s.supplier_id) AS order_count,
+  (SELECT count(*) FROM d WHERE d.supplier_id = s.supplier_id AND d.day <= d.expected_delivery) AS on_time_orders,
+  (SELECT count(*) FROM d WHERE d.supplier_id = s.supplier_id AND d.day > d.expected_delivery) AS late_orders
+FROM suppliers s"""
+
+STOCK_RECONCILIATION_SQL = """
+WITH t AS (
+  SELECT i.item_id, i.quantity_in_stock AS catalog_qty,
+         CAST(coalesce((SELECT sum(quantity_in_stock) FROM stock_levels s WHERE s.item_id = i.item_id), 0)
+              AS DECIMAL(38,4)) AS level_qty
+  FROM stock_items i)
+SELECT item_id, catalog_qty, level_qty, CAST(level_qty - catalog_qty AS DECIMAL(38,4)) AS difference
+FROM t WHERE catalog_qty IS NULL OR level_qty <> catalog_qty"""
+
+OPEN_ORDER_DEMAND_SQL = f"""
+WITH d AS (SELECT item_id, sum(quantity_ordered) AS open_qty
+           FROM (SELECT DISTINCT * FROM order_lines) l
+           WHERE l.order_id IN (SELECT order_id FROM purchase_orders
+                                WHERE {norm_label('status')} IN ('pending', 'shipped', 'in transit'))
+           GROUP BY item_id)
+SELECT i.item_id, i.item_name, i.quantity_in_stock, CAST(d.open_qty AS DECIMAL(38,4)) AS open_qty,
+       CAST(d.open_qty - coalesce(i.quantity_in_stock, 0) AS DECIMAL(38,4)) AS shortfall
+FROM stock_items i JOIN d ON d.item_id = i.item_id
+WHERE d.open_qty > coalesce(i.quantity_in_stock, 0)"""
+
+MAINTENANCE_OVERDUE_SQL = """
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY maintenance_date DESC, log_id DESC) AS rn
+                FROM maintenance_logs WHERE item_id IS NOT NULL AND maintenance_date IS NOT NULL)
+SELECT r.item_id, i.item_name, r.log_id AS last_log_id, r.maintenance_date AS last_maintenance_date,
+       r.next_service_date, datediff('day', r.next_service_date, DATE '2025-12-31') AS days_overdue
+FROM ranked r LEFT JOIN stock_items i ON i.item_id = r.item_id
+WHERE r.rn = 1 AND r.next_service_date < DATE '2025-12-31'"""
+
+TECHNICIAN_WORKLOAD_SQL = """
+SELECT technician_id, CAST(date_trunc('month', maintenance_date) AS DATE) AS month, count(*) AS log_count,
+       count(DISTINCT item_id) AS item_count
+FROM maintenance_logs WHERE technician_id IS NOT NULL AND maintenance_date IS NOT NULL GROUP BY 1, 2"""
+
+MAINTENANCE_INTERVAL_STATS_SQL = """
+WITH d AS (SELECT DISTINCT item_id, maintenance_date AS d FROM maintenance_logs
+           WHERE item_id IS NOT NULL AND maintenance_date IS NOT NULL),
+g AS (SELECT item_id, d, datediff('day', lag(d) OVER (PARTITION BY item_id ORDER BY d), d) AS gap FROM d)
+SELECT item_id, count(*) AS visits, avg(gap) AS mean_gap_days, CAST(max(gap) AS INT) AS max_gap_days
+FROM g GROUP BY item_id"""
+
+SHIPMENT_STATUS_SUMMARY_SQL = f"""
+SELECT warehouse_id, {norm_label('shipment_status')} AS status, count(*) AS shipments,
+       max(shipment_date) AS last_shipment_date
+FROM shipments GROUP BY 1, 2"""
+
+REPORT_LAG_AUDIT_SQL = """
+SELECT r.report_id, r.shipment_id, datediff('day', s.shipment_date, CAST(r.report_date AS DATE)) AS lag_days,
+       datediff('day', s.shipment_date, CAST(r.report_date AS DATE)) < 0 AS before_dispatch
+FROM shipment_reports r JOIN shipments s ON s.shipment_id = r.shipment_id"""
+
+DUPLICATE_SUPPLIER_NAMES_SQL = f"""
+WITH n AS (SELECT supplier_id, regexp_replace(lower({trim_ws('supplier_name')}), '\\s+', ' ', 'g') AS n
+           FROM suppliers)
+SELECT n AS normalized_name, count(DISTINCT supplier_id) AS supplier_count,
+       list(DISTINCT supplier_id ORDER BY supplier_id) AS supplier_ids
+FROM n WHERE n IS NOT NULL AND n <> '' GROUP BY n HAVING count(DISTINCT supplier_id) >= 2"""
+
+ORDER_PRICE_DRIFT_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT l.order_item_id, l.item_id, l.price_per_unit, i.unit_price,
+         CAST(l.price_per_unit AS DOUBLE) / CAST(i.unit_price AS DOUBLE) AS ratio
+  FROM order_lines l JOIN stock_items i ON i.item_id = l.item_id
+  WHERE l.price_per_unit IS NOT NULL AND i.unit_price IS NOT NULL AND i.unit_price <> 0)
+WHERE ratio > 1.2 OR ratio < 0.8"""
+
+MONTHLY_ORDER_VOLUME_SQL = f"""
+SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, i.item_type,
+       CAST(sum(l.quantity_ordered) AS DECIMAL(38,4)) AS total_qty, count(*) AS lines,
+       count(DISTINCT l.order_id) AS orders
+FROM ({_LINES_WITH_ORDERS}) l LEFT JOIN stock_items i ON i.item_id = l.item_id
+WHERE l.order_date IS NOT NULL GROUP BY 1, 2"""
+
+SUPPLIER_SPEND_SQL = f"""
+SELECT order_supplier_id AS supplier_id, CAST(year(order_date) AS INT) AS year,
+       CAST(sum(quantity_ordered * price_per_unit) AS DECIMAL(38,6)) AS spend, count(*) AS lines
+FROM ({_LINES_WITH_ORDERS}) WHERE order_date IS NOT NULL GROUP BY 1, 2"""
+
+SUPPLIER_RATING_TREND_SQL = """
+WITH q AS (SELECT supplier_id, CAST(date_trunc('quarter', review_date) AS DATE) AS quarter, count(*) AS reviews,
+                  avg(CAST(rating AS DOUBLE)) AS avg_rating
+           FROM supplier_reviews
+           WHERE supplier_id IS NOT NULL AND review_date IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2)
+SELECT *, avg_rating - lag(avg_rating) OVER (PARTITION BY supplier_id ORDER BY quarter) AS change FROM q"""
+
+CONTRACT_STATUS_SQL = """
+SELECT supplier_id, status,
+       CASE WHEN status = 'active' THEN CAST(datediff('day', DATE '2025-06-30', CAST(contract_end_date AS DATE)) AS INT)
+       END AS days_left
+FROM (SELECT *, CASE WHEN contract_start_date IS NULL THEN 'unknown'
+                     WHEN contract_end_date < contract_start_date THEN 'invalid'
+                     WHEN contract_start_date > TIMESTAMP '2025-06-30 00:00:00' THEN 'not_started'
+                     WHEN contract_end_date IS NULL THEN 'open_ended'
+                     WHEN contract_end_date < TIMESTAMP '2025-06-30 00:00:00' THEN 'expired'
+                     ELSE 'active' END AS status FROM suppliers)"""
+
+
+def _text_problem_sql(col: str) -> str:
+    t = trim_ws(col)
+    return (f"CASE WHEN {col} IS NULL THEN 'null' WHEN {t} = '' THEN 'blank' "
+            f"WHEN lower({t}) = 'n/a' THEN 'placeholder' "
+            f"WHEN NOT regexp_matches({col}, '[A-Za-z0-9]') THEN 'no_token' "
+            f"WHEN len(regexp_extract_all({col}, '\\S+')) > 1000 THEN 'too_long' END")
+
+
+TEXT_QUALITY_AUDIT_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {k} AS row_key, {_text_problem_sql(c)} AS problem, "
+    f"CAST(length({c}) AS INT) AS n_chars FROM {t}" for t, k, c in TEXT_COLUMNS) + ") WHERE problem IS NOT NULL"
+
+TOP_ITEMS_PER_MONTH_SQL = f"""
+WITH q AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, item_id,
+                  CAST(coalesce(sum(quantity_ordered), 0) AS DECIMAL(38,4)) AS qty
+           FROM ({_LINES_WITH_ORDERS}) WHERE item_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY qty DESC, item_id) AS rank FROM q)
+SELECT month, CAST(rank AS INT) AS rank, item_id, qty FROM r WHERE rank <= 5"""
+
+WAREHOUSE_STOCK_BY_WEIGHT_SQL = f"""
+SELECT s.warehouse_id, {norm_label('i.weight_category')} AS weight,
+       CAST(sum(s.quantity_in_stock) AS DECIMAL(38,4)) AS held, count(DISTINCT s.item_id) AS items
+FROM stock_levels s JOIN stock_items i ON i.item_id = s.item_id
+WHERE s.warehouse_id IS NOT NULL GROUP BY 1, 2"""
+
+LATE_ORDERS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', expected_delivery) AS DATE) AS month, count(*) AS delivered,
+       count(*) FILTER (WHERE days_late > 0) AS late, count(*) FILTER (WHERE days_late <= 0) AS on_time,
+       avg(CAST(days_late AS DOUBLE)) AS mean_days_late, CAST(max(days_late) AS INT) AS max_days_late
+FROM ({_DELIVERED}) GROUP BY 1"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import vectors as V
 from chainlens.operators import search
+from chainlens.plans.sqltext import cosine, euclid, manhattan
 from chainlens.sources import read_table
 
 PROBE_QUESTION = 7
@@ -92,3 +93,56 @@ def nearest_maintenance_logs(spark: SparkSession, root: str, question_id: int =
     # At most k rows reach this window, so its single partition is bounded.
     return best.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "rank", "log_id", "item_id", "log_text", "distance")
+
+
+# ---------------------------------------------------------------------------
+# The same searches stated in DuckDB SQL (test oracles)
+# ---------------------------------------------------------------------------
+
+_P7 = "(SELECT question_vector AS v FROM user_questions WHERE question_id = 7 AND question_vector IS NOT NULL)"
+
+NEAREST_SHIPMENT_REPORT_SQL = f"""
+WITH s AS (SELECT r.*, {euclid('r.report_text_vector', 'p.v')} AS d FROM shipment_reports r, {_P7} p)
+SELECT report_id, shipment_id, report_text, report_date, submitted_by FROM s
+WHERE d IS NOT NULL ORDER BY round(d, 6), report_id LIMIT 1"""
+
+NEAREST_SUPPLIER_REVIEW_SQL = f"""
+WITH s AS (SELECT r.*, {manhattan('r.supply_review_vector', 'p.v')} AS d FROM supplier_reviews r, {_P7} p)
+SELECT review_id, supplier_id, review_text, rating, review_date, submitted_by FROM s
+WHERE d IS NOT NULL ORDER BY round(d, 6), review_id LIMIT 1"""
+
+_HYBRID = "0.7 * (1.0 - {c}) + 0.3 * (CAST(rating AS DOUBLE) / 5.0)"
+
+HYBRID_REVIEW_SEARCH_SQL = f"""
+WITH s AS (SELECT r.*, {_HYBRID.format(c=cosine('r.supply_review_vector', 'p.v'))} AS hybrid_score
+           FROM supplier_reviews r, {_P7} p)
+SELECT review_id, supplier_id, review_text, rating, review_date, submitted_by, hybrid_score FROM s
+WHERE hybrid_score IS NOT NULL ORDER BY round(hybrid_score, 6) DESC, review_id LIMIT 2"""
+
+KNN_BATCH_SQL = f"""
+WITH s AS (SELECT q.question_id, r.report_id, {euclid('r.report_text_vector', 'q.question_vector')} AS distance
+           FROM user_questions q, shipment_reports r WHERE q.question_vector IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(distance, 6), report_id) AS rn
+      FROM s WHERE distance IS NOT NULL)
+SELECT question_id, report_id, distance FROM k WHERE rn = 1"""
+
+HYBRID_SEARCH_ALL_QUESTIONS_SQL = f"""
+WITH s AS (SELECT q.question_id, r.review_id,
+                  {_HYBRID.format(c=cosine('r.supply_review_vector', 'q.question_vector'))} AS hybrid_score
+           FROM user_questions q, supplier_reviews r WHERE q.question_vector IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(hybrid_score, 6) DESC, review_id) AS rn
+      FROM s WHERE hybrid_score IS NOT NULL)
+SELECT question_id, CAST(rn AS INT) AS rank, review_id, hybrid_score FROM k WHERE rn <= 2"""
+
+NEAREST_REVIEWS_PER_SUPPLIER_SQL = f"""
+WITH s AS (SELECT r.supplier_id, r.review_id, {cosine('r.supply_review_vector', 'p.v')} AS distance
+           FROM supplier_reviews r, {_P7} p WHERE r.supplier_id IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY round(distance, 6), review_id) AS rn
+      FROM s WHERE distance IS NOT NULL)
+SELECT supplier_id, CAST(rn AS INT) AS rank, review_id, distance FROM k WHERE rn <= 3"""
+
+NEAREST_MAINTENANCE_LOGS_SQL = f"""
+WITH s AS (SELECT l.log_id, l.item_id, l.log_text, {euclid('l.log_text_vector', 'p.v')} AS distance
+           FROM maintenance_logs l, {_P7} p),
+k AS (SELECT *, row_number() OVER (ORDER BY round(distance, 6), log_id) AS rn FROM s WHERE distance IS NOT NULL)
+SELECT CAST(rn AS INT) AS rank, log_id, item_id, log_text, distance FROM k WHERE rn <= 10"""
