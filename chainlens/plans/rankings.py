@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import vectors as V
 from chainlens.operators import concepts as C
-from chainlens.plans.sqltext import label_score_ctes
+from chainlens.plans.sqltext import label_score_ctes, norm_label, parsed_day
+from chainlens.functions.dates import parse_date_text
+from chainlens.functions.text import normalize_label
 from chainlens.sources import read_table
 
 
@@ -285,6 +287,31 @@ def expedite_skus_per_warehouse(spark: SparkSession, root: str, k: int = 10) ->
     return ranked.select("warehouse_id", "rank", "item_id", "item_name", "heavy_score", "delay_score")
 
 
+def delay_consistency_observed(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Supplier delivery consistency from real lateness, per item weight category.
+
+    Days late = parsed actual delivery day - promised day, per order line
+    (exact repeated lines once). Per order supplier and normalised weight
+    category: the mean; per supplier: range, population deviation and mean of
+    those means. Lowest range first.
+    """
+    lines = read_table(spark, root, "order_lines").distinct().select("order_id", "item_id")
+    orders = read_table(spark, root, "purchase_orders")
+    day = parse_date_text(F.col("actual_delivery")).getField("day")
+    orders = orders.select("order_id", "supplier_id", F.datediff(day, F.col("expected_delivery")).alias("late"))
+    orders = orders.where(F.col("late").isNotNull())
+    items = read_table(spark, root, "stock_items").select("item_id", normalize_label("weight_category").alias("cat"))
+    j = lines.join(orders, "order_id").join(items, "item_id")
+    m = j.groupBy("supplier_id", "cat").agg(F.avg(F.col("late").cast("double")).alias("m"))
+    per = m.groupBy("supplier_id").agg((F.max("m") - F.min("m")).alias("delay_range"),
+                                       F.stddev_pop("m").alias("delay_stddev"), F.avg("m").alias("overall_avg_delay"))
+    sup = read_table(spark, root, "suppliers").select("supplier_id", "supplier_name")
+    out = per.join(sup, "supplier_id")
+    return _top(out, k, F.col("delay_range").asc_nulls_last(), F.col("overall_avg_delay").asc_nulls_last(),
+                F.col("supplier_id")).select("supplier_id", "supplier_name", "delay_range", "delay_stddev",
+                                             "overall_avg_delay")
+
+
 # ---------------------------------------------------------------------------
 # The same rankings in DuckDB SQL, written over the plain joins (test oracles)
 # ---------------------------------------------------------------------------
@@ -386,3 +413,16 @@ c AS (SELECT w.warehouse_id, i.item_id, i.item_name, wi.w_heavy AS heavy_score,
 r AS (SELECT *, row_number() OVER (PARTITION BY warehouse_id ORDER BY round(heavy_score, 6) NULLS LAST,
                                    round(delay_score, 6) NULLS LAST, item_id) AS rank FROM c)
 SELECT warehouse_id, CAST(rank AS INT) AS rank, item_id, item_name, heavy_score, delay_score FROM r WHERE rank <= 10"""
+
+DELAY_CONSISTENCY_OBSERVED_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+o AS (SELECT order_id, supplier_id, datediff('day', expected_delivery, {parsed_day('actual_delivery')}) AS late
+      FROM purchase_orders),
+j AS (SELECT o.supplier_id, {norm_label('i.weight_category')} AS cat, o.late
+      FROM l JOIN o ON o.order_id = l.order_id JOIN stock_items i ON i.item_id = l.item_id WHERE o.late IS NOT NULL),
+m AS (SELECT supplier_id, cat, avg(CAST(late AS DOUBLE)) AS m FROM j GROUP BY 1, 2),
+a AS (SELECT supplier_id, max(m) - min(m) AS delay_range, stddev_pop(m) AS delay_stddev, avg(m) AS overall_avg_delay
+      FROM m GROUP BY 1)
+SELECT a.supplier_id, s.supplier_name, a.delay_range, a.delay_stddev, a.overall_avg_delay
+FROM a JOIN suppliers s ON s.supplier_id = a.supplier_id
+ORDER BY delay_range NULLS LAST, overall_avg_delay NULLS LAST, a.supplier_id LIMIT 10"""
