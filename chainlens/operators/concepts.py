@@ -3,8 +3,9 @@
 A label column (a weight or delay category) has few distinct values, so each
 distinct label is embedded once and its distance to every phrase computed once;
 the small label table is then joined back. The join is a broadcast only after
-a count proves the label table small; otherwise it stays a shuffle join. Labels
-are short, so they are embedded with the pure-SQL form of the encoder. Rows
+a count proves the label table small; otherwise it stays a shuffle join. Phrases
+are constants: their vectors are computed once on the driver with the same
+encoder and enter the plan as literal arrays. Rows
 with a NULL or token-free label get NULL scores.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import vectors as V
-from chainlens.functions.encoder import hash_encode_sql
+from chainlens.functions.encoder import encode_text, hash_encode
 from chainlens.operators.broadcast import checked_broadcast
 
 HEAVY_ITEMS = "heavy items"
@@ -24,10 +25,18 @@ LOW_DELAY = "low delay"
 FAST_DELIVERY = "fast delivery"
 
 
+def phrase_vector(phrase: str) -> list[float]:
+    """The encoder vector of a constant phrase (float32 values, as stored vectors are)."""
+    v = encode_text(phrase)
+    if v is None:
+        raise ValueError(f"phrase {phrase!r} has no token to embed")
+    return [float(x) for x in v]
+
+
 def label_vectors(df: DataFrame, label: str, out: str) -> DataFrame:
     """One row per distinct non-NULL label with its encoder vector."""
     labels = df.select(label).where(F.col(label).isNotNull()).distinct()
-    return labels.withColumn(out, hash_encode_sql(F.col(label)))
+    return labels.withColumn(out, hash_encode(F.col(label)))
 
 
 def label_scores(df: DataFrame, label: str, phrases: dict[str, str]) -> DataFrame:
@@ -37,7 +46,7 @@ def label_scores(df: DataFrame, label: str, phrases: dict[str, str]) -> DataFram
     """
     vec = "__label_vector"
     labels = label_vectors(df, label, vec)
-    cols = [V.euclidean(F.col(vec), hash_encode_sql(F.lit(p))).alias(name) for name, p in phrases.items()]
+    cols = [V.euclidean(F.col(vec), phrase_vector(p)).alias(name) for name, p in phrases.items()]
     return labels.select(label, *cols)
 
 

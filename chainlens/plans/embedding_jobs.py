@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import concepts as C
 from chainlens.operators import embedding
+from chainlens.plans.sqltext import encoder_ctes, label_score_ctes
 from chainlens.session import work_dir
 from chainlens.sources import read_table
 
@@ -56,3 +57,22 @@ def embed_with_encoder(df: DataFrame, text: str, out: str, encoder) -> DataFrame
     return embedding.embed_column(df, text, out, encoder)
 
 
+
+
+# ---------------------------------------------------------------------------
+# The same jobs stated in DuckDB SQL (test oracles)
+# ---------------------------------------------------------------------------
+
+EMBED_TEXT_COLUMN_SQL = f"""WITH {encoder_ctes("e", "SELECT report_id AS k, report_text AS text FROM shipment_reports")}
+SELECT r.report_id, e.vec AS report_text_vector FROM shipment_reports r LEFT JOIN e ON e.k = r.report_id"""
+
+EMBED_CATEGORIES_SQL = f"""WITH {encoder_ctes("e", "SELECT DISTINCT weight_category AS k, weight_category AS text "
+                                               "FROM stock_items WHERE weight_category IS NOT NULL")}
+SELECT i.item_id, i.weight_category, e.vec AS weight_category_vector
+FROM stock_items i LEFT JOIN e ON e.k = i.weight_category"""
+
+CONCEPT_SCORES_SQL = f"""WITH {label_score_ctes("w", "stock_items", "weight_category",
+                                               {"heavy_dist": C.HEAVY_ITEMS, "light_dist": C.LIGHT_ITEMS,
+                                                "medium_dist": C.MEDIUM_ITEMS})}
+SELECT i.item_id, w.heavy_dist, w.light_dist, w.medium_dist
+FROM stock_items i LEFT JOIN w ON w.label = i.weight_category"""

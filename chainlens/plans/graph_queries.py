@@ -114,3 +114,51 @@ def order_item_components(spark: SparkSession, root: str) -> DataFrame:
     if not ckpt:
         spark.sparkContext.setCheckpointDir(os.path.join(work_dir(spark, "checkpoints"), "c"))
     return connected_components(lines, lines, "order_id", "item_id")
+
+
+# ---------------------------------------------------------------------------
+# The same graph queries stated in DuckDB SQL (test oracles)
+# ---------------------------------------------------------------------------
+
+_EDGES = """
+SELECT DISTINCT 'order_contains_item' AS edge_label, 'orders' AS src_label, l.order_id AS src_key, l.item_id AS dst_key
+FROM order_lines l WHERE l.order_id IN (SELECT order_id FROM purchase_orders)
+  AND l.item_id IN (SELECT item_id FROM stock_items)
+UNION ALL
+SELECT DISTINCT 'order_item_contains_item', 'order_items', l.order_item_id, l.item_id
+FROM order_lines l WHERE l.item_id IN (SELECT item_id FROM stock_items)
+UNION ALL
+SELECT DISTINCT 'maintenance_log_for_item', 'maintenance_logs', m.log_id, m.item_id
+FROM maintenance_logs m WHERE m.item_id IN (SELECT item_id FROM stock_items)"""
+
+GRAPH_EDGE_TABLES_SQL = f"SELECT edge_label, src_key, dst_key FROM ({_EDGES})"
+
+GRAPH_MATCH_ITEM_EDGES_SQL = f"""
+SELECT e.edge_label, e.src_label, e.src_key, e.dst_key AS item_id, i.item_name
+FROM ({_EDGES}) e JOIN stock_items i ON i.item_id = e.dst_key"""
+
+GRAPH_VERTEX_DEGREES_SQL = f"""
+WITH v AS (SELECT 'suppliers' AS label, supplier_id AS vertex_key FROM suppliers
+           UNION ALL SELECT 'items', item_id FROM stock_items
+           UNION ALL SELECT 'orders', order_id FROM purchase_orders
+           UNION ALL SELECT DISTINCT 'order_items', order_item_id FROM order_lines
+           UNION ALL SELECT 'maintenance_logs', log_id FROM maintenance_logs),
+e AS ({_EDGES})
+SELECT v.label, v.vertex_key,
+       (SELECT count(*) FROM e WHERE e.src_label = v.label AND e.src_key = v.vertex_key) AS out_degree,
+       (SELECT count(*) FROM e WHERE v.label = 'items' AND e.dst_key = v.vertex_key) AS in_degree
+FROM v"""
+
+ITEM_EDGE_COUNTS_SQL = f"""
+SELECT dst_key AS item_id, count(*) AS num_maintenance_logs FROM ({_EDGES})
+GROUP BY dst_key ORDER BY num_maintenance_logs DESC, item_id LIMIT 10"""
+
+MAINTENANCE_LOGS_PER_ITEM_SQL = """
+SELECT item_id, count(*) AS num_maintenance_logs FROM maintenance_logs
+WHERE item_id IN (SELECT item_id FROM stock_items) GROUP BY item_id ORDER BY num_maintenance_logs DESC, item_id LIMIT 10"""
+
+CO_ORDERED_ITEMS_SQL = """
+WITH p AS (SELECT DISTINCT order_id, item_id FROM order_lines WHERE order_id IS NOT NULL AND item_id IS NOT NULL)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders_together
+FROM p a JOIN p b ON a.order_id = b.order_id AND a.item_id < b.item_id
+GROUP BY 1, 2 ORDER BY orders_together DESC, item_a, item_b LIMIT 100"""

@@ -8,6 +8,7 @@ readers never see a mix of old and new results.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,13 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 def publish_rankings_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     run_id = uuid.uuid4().hex[:12]
     run_dir = os.path.join(out_dir, "runs", run_id)
-    for name, fn in REFERENCE_QUERIES.items():
+    def write(item):
+        name, fn = item
         fn(spark, root).write.mode("overwrite").parquet(os.path.join(run_dir, name))
+
+    # Independent queries: their jobs run side by side; any failure stops the switch below.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, REFERENCE_QUERIES.items()))
     _write_text(spark, os.path.join(out_dir, "CURRENT"), run_id)
     counts = [spark.read.parquet(os.path.join(run_dir, n)).groupBy().agg(
         F.lit(n).alias("query_name"), F.count(F.lit(1)).alias("result_rows")) for n in REFERENCE_QUERIES]
