@@ -1,11 +1,16 @@
 """Exact nearest-neighbour and hybrid search over vector columns.
 
-Single-probe searches keep the probe as a literal array and rank with
-``orderBy(...).limit(k)``, which Spark plans as a per-partition top-k followed
-by a merge of k rows per partition (``TakeOrderedAndProject``), never a global
-sort. Multi-probe searches score Arrow batches with NumPy against the probe
-matrix and keep only a partial top-k per probe per batch, so no row per
-(probe, corpus) pair is ever materialised; a final window keeps the best k.
+Scoring runs on Arrow batches with NumPy (``mapInArrow``): at scale this is
+several times faster per row than Spark's interpreted array lambdas, which stay
+available as column expressions in ``chainlens.functions.vectors``.
+
+Single-probe searches keep each batch's own top k rows (with their columns)
+and merge them with ``orderBy(...).limit(k)``, which Spark plans as a
+per-partition top-k followed by a merge of k rows per partition
+(``TakeOrderedAndProject``), never a global sort. Multi-probe searches score
+each batch against the probe matrix and keep a partial top-k per probe, so no
+row per (probe, corpus) pair is ever materialised; a final window keeps the
+best k.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from chainlens.functions import vectors as V
 from chainlens.operators.broadcast import bounded_collect
@@ -47,16 +53,100 @@ def with_distance(df: DataFrame, vector: str, probe: list[float], metric: str, o
     return df.withColumn(out, V.distance(F.col(vector), probe, metric))
 
 
+def _batch_scores(batch: pa.RecordBatch, vector: str, probe: np.ndarray, kind: str, rating: str | None,
+                  weight: float, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """(scores, defined) of every row of a batch against one probe.
+
+    A score is undefined (SQL NULL) for a NULL vector, another length, a NULL
+    element, a zero norm (cosine, hybrid) or a NULL rating (hybrid). A NaN
+    element gives a defined NaN distance, as it does in SQL.
+    """
+    n = len(probe)
+    vecs = batch.column(vector)
+    lengths = pc.fill_null(pc.list_value_length(vecs), -1).to_numpy(zero_copy_only=False)
+    scores = np.full(batch.num_rows, np.nan)
+    defined = np.zeros(batch.num_rows, dtype=bool)
+    idx = np.nonzero(lengths == n)[0]
+    if idx.size == 0:
+        return scores, defined
+    flat = pc.list_flatten(vecs.take(pa.array(idx)))
+    ok = ~flat.is_null().to_numpy(zero_copy_only=False).reshape(-1, n).any(axis=1)
+    mat = flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, n)
+    ratings = None
+    if rating is not None:
+        ratings = pc.cast(batch.column(rating), pa.float64()).to_numpy(zero_copy_only=False)[idx]
+        ok &= ~np.isnan(ratings)
+    s = _scores(kind, mat, probe, ratings, weight, scale)
+    if kind in ("cosine", "hybrid"):
+        ok &= ~np.isnan(s)  # zero norm
+    scores[idx[ok]] = s[ok]
+    defined[idx[ok]] = True
+    return scores, defined
+
+
+def _scan(probe: np.ndarray, vector: str, key: str, kind: str, k: int | None, out: str, rating: str | None,
+          weight: float, scale: float):
+    """Batch function adding the score column; with ``k``, only each batch's k best defined rows are kept."""
+    descending = kind == "hybrid"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            s, defined = _batch_scores(batch, vector, probe, kind, rating, weight, scale)
+            if k is None:
+                col = pa.array(s, mask=~defined)
+                yield pa.RecordBatch.from_arrays(list(batch.columns) + [col], names=batch.schema.names + [out])
+                continue
+            idx = np.nonzero(defined)[0]
+            if idx.size == 0:
+                continue
+            keys = batch.column(key).to_numpy(zero_copy_only=False)[idx]
+            r = np.round(s[idx], 6)
+            order = idx[np.lexsort((keys, -r if descending else r))[:k]]
+            sel = batch.take(pa.array(order))
+            yield pa.RecordBatch.from_arrays(list(sel.columns) + [pa.array(s[order])],
+                                             names=batch.schema.names + [out])
+
+    return run
+
+
+def _with_score_schema(df: DataFrame, out: str) -> StructType:
+    return StructType(list(df.schema.fields) + [StructField(out, DoubleType(), True)])
+
+
+def scored(df: DataFrame, vector: str, probe: list[float], kind: str, out: str = "distance",
+           rating: str | None = None, weight: float = 0.7, scale: float = 5.0) -> DataFrame:
+    """``df`` with a column holding each row's score against ``probe`` (NULL where undefined)."""
+    ship_package(df.sparkSession)
+    fn = _scan(np.array(probe, dtype=np.float64), vector, df.columns[0], kind, None, out, rating, weight, scale)
+    return df.mapInArrow(fn, _with_score_schema(df, out))
+
+
+def top_k_scan(df: DataFrame, vector: str, probe: list[float], k: int, kind: str, key: str,
+               out: str = "distance", rating: str | None = None, weight: float = 0.7,
+               scale: float = 5.0) -> DataFrame:
+    """The k best rows of ``df`` against one probe, with their score in ``out``.
+
+    Each Arrow batch keeps its own k best rows; the merge ranks them on the
+    score rounded to 6 places (smallest first, largest for 'hybrid'), ties to
+    the lower key. Rows without a score are never returned.
+    """
+    ship_package(df.sparkSession)
+    fn = _scan(np.array(probe, dtype=np.float64), vector, key, kind, k, out, rating, weight, scale)
+    cand = df.mapInArrow(fn, _with_score_schema(df, out))
+    order = V.rounded(F.col(out))
+    order = order.desc() if kind == "hybrid" else order.asc()
+    return cand.orderBy(order, F.col(key).asc()).limit(k)
+
+
 def nearest(df: DataFrame, vector: str, probe: list[float] | None, k: int, metric: str, key: str,
             out: str = "distance") -> DataFrame:
     """The k rows nearest ``probe``; ranked on the distance rounded to 6 places, ties to the lower key.
 
     Rows whose distance is NULL (NULL vector, other length) are never returned.
     """
-    if probe is None:
+    if probe is None or any(x is None for x in probe):
         return _empty_like(df).withColumn(out, F.lit(None).cast("double"))
-    scored = with_distance(df, vector, probe, metric, out).where(F.col(out).isNotNull())
-    return scored.orderBy(V.rounded(F.col(out)).asc(), F.col(key).asc()).limit(k)
+    return top_k_scan(df, vector, probe, k, metric.lower(), key, out)
 
 
 def hybrid_score(vector: Column, probe: list[float], rating: Column, scale: float = 5.0,
@@ -72,9 +162,7 @@ def hybrid(df: DataFrame, vector: str, probe: list[float] | None, rating: str, k
     """The k rows with the highest hybrid score (rounded to 6 places), ties to the lower key."""
     if probe is None or any(x is None for x in probe):
         return _empty_like(df).withColumn(out, F.lit(None).cast("double"))
-    scored = df.withColumn(out, hybrid_score(F.col(vector), probe, F.col(rating), scale, weight))
-    scored = scored.where(F.col(out).isNotNull())
-    return scored.orderBy(V.rounded(F.col(out)).desc(), F.col(key).asc()).limit(k)
+    return top_k_scan(df, vector, probe, k, "hybrid", key, out, rating=rating, weight=weight, scale=scale)
 
 
 # ---------------------------------------------------------------------------

@@ -77,8 +77,8 @@ def nearest_reviews_per_supplier(spark: SparkSession, root: str, question_id: in
     reviews = read_table(spark, root, "supplier_reviews").select("review_id", "supplier_id", "supply_review_vector")
     if probe is None:
         return spark.createDataFrame([], "supplier_id bigint, rank int, review_id bigint, distance double")
-    scored = search.with_distance(reviews, "supply_review_vector", probe, "cosine")
-    scored = scored.where(F.col("distance").isNotNull() & F.col("supplier_id").isNotNull())
+    scored = search.scored(reviews.where(F.col("supplier_id").isNotNull()), "supply_review_vector", probe, "cosine")
+    scored = scored.where(F.col("distance").isNotNull())
     w = Window.partitionBy("supplier_id").orderBy(V.rounded(F.col("distance")), F.col("review_id"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("supplier_id", F.col("rank").cast("int"), "review_id", "distance")

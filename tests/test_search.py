@@ -63,3 +63,14 @@ def test_nearest_skips_null_distances_and_breaks_ties_by_key(spark):
     assert {r.id for r in rows} == {1, 2, 3, 4, 7, 8}
     top = search.hybrid(corpus, "vec", [0.0, 1.0, 0.0], "rating", 1, "id").collect()
     assert top[0].id == 2 and top[0].hybrid_score == np.float64(0.7 + 0.3)
+
+
+def test_scored_column_null_and_nan_semantics(spark):
+    # Made-up rows: a NaN element gives a NaN distance; NULL elements, NULL vectors and other lengths give NULL.
+    rows = [(1, [1.0, 0.0]), (2, [float("nan"), 0.0]), (3, [None, 0.0]), (4, None), (5, [1.0]), (6, [0.0, 0.0])]
+    df = spark.createDataFrame(rows, "id bigint, v array<float>")
+    e = {r.id: r.distance for r in search.scored(df, "v", [0.0, 1.0], "euclidean").collect()}
+    assert e[1] == np.sqrt(2.0) and np.isnan(e[2]) and e[3] is None and e[4] is None and e[5] is None
+    assert e[6] == 1.0
+    c = {r.id: r.distance for r in search.scored(df, "v", [0.0, 1.0], "cosine").collect()}
+    assert c[1] == 1.0 and c[6] is None and c[3] is None
