@@ -39,16 +39,24 @@ class EdgeTable:
     properties: tuple[str, ...] = ()
 
 
-def edges_from(pairs: DataFrame, src: str, dst: str, src_keys: DataFrame, dst_keys: DataFrame) -> DataFrame:
+def key_set(keys: DataFrame, name: str) -> DataFrame:
+    """Distinct non-NULL keys under column ``name``, broadcast if a count proves them small."""
+    k = keys.select(F.col(keys.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
+    return checked_broadcast(k, KEY_BROADCAST_ROWS)
+
+
+def edges_from(pairs: DataFrame, src: str, dst: str, src_keys: DataFrame | None, dst_keys: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs whose two ends are non-NULL keys of their vertex tables.
 
-    Key tables are broadcast when a count proves them small; otherwise the
-    semi-joins shuffle, and adaptive execution splits a hot destination.
+    ``src_keys`` / ``dst_keys`` come from ``key_set``; ``src_keys`` is None when
+    the pairs come from the source vertex table itself, whose keys then exist
+    by construction. Unbroadcast key sets make the semi-joins shuffle, and
+    adaptive execution splits a hot destination.
     """
     p = pairs.select(src, dst).where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct()
-    sk = checked_broadcast(src_keys.select(F.col(src_keys.columns[0]).alias(src)).distinct(), KEY_BROADCAST_ROWS)
-    dk = checked_broadcast(dst_keys.select(F.col(dst_keys.columns[0]).alias(dst)).distinct(), KEY_BROADCAST_ROWS)
-    return p.join(sk, src, "left_semi").join(dk, dst, "left_semi")
+    if src_keys is not None:
+        p = p.join(src_keys, src, "left_semi")
+    return p.join(dst_keys, dst, "left_semi")
 
 
 @dataclass

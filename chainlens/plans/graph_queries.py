@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators.graph import (EdgeTable, PropertyGraph, VertexTable, co_occurrence,
-                                       connected_components, edges_from)
+                                       connected_components, edges_from, key_set)
 from chainlens.session import work_dir
 from chainlens.sources import read_table
 
@@ -32,7 +32,7 @@ def supply_graph(spark: SparkSession, root: str) -> PropertyGraph:
     logs = read_table(spark, root, "maintenance_logs")
     suppliers = read_table(spark, root, "suppliers")
     line_ids = lines.select("order_item_id").where(F.col("order_item_id").isNotNull()).distinct()
-    item_keys = items.select("item_id")
+    item_keys = key_set(items, "item_id")
     g = PropertyGraph()
     g.add_vertices(VertexTable("suppliers", suppliers, "supplier_id",
                                ("supplier_name", "contact_name", "contact_phone", "contact_email", "address",
@@ -43,14 +43,12 @@ def supply_graph(spark: SparkSession, root: str) -> PropertyGraph:
     g.add_vertices(VertexTable("order_items", line_ids, "order_item_id"))
     g.add_vertices(VertexTable("maintenance_logs", logs, "log_id",
                                ("item_id", "maintenance_date", "log_text", "technician_id", "next_service_date")))
-    g.add_edges(EdgeTable(ORDER_CONTAINS_ITEM, edges_from(lines, "order_id", "item_id", orders.select("order_id"),
-                                                          item_keys),
+    g.add_edges(EdgeTable(ORDER_CONTAINS_ITEM, edges_from(lines, "order_id", "item_id",
+                                                          key_set(orders, "order_id"), item_keys),
                           "orders", "order_id", "items", "item_id"))
-    g.add_edges(EdgeTable(ORDER_ITEM_CONTAINS_ITEM, edges_from(lines, "order_item_id", "item_id", line_ids,
-                                                               item_keys),
+    g.add_edges(EdgeTable(ORDER_ITEM_CONTAINS_ITEM, edges_from(lines, "order_item_id", "item_id", None, item_keys),
                           "order_items", "order_item_id", "items", "item_id"))
-    g.add_edges(EdgeTable(MAINTENANCE_LOG_FOR_ITEM, edges_from(logs, "log_id", "item_id", logs.select("log_id"),
-                                                               item_keys),
+    g.add_edges(EdgeTable(MAINTENANCE_LOG_FOR_ITEM, edges_from(logs, "log_id", "item_id", None, item_keys),
                           "maintenance_logs", "log_id", "items", "item_id"))
     return g
 

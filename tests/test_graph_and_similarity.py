@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators.clustering import kmeans
 from chainlens.operators.graph import (EdgeTable, PropertyGraph, VertexTable, co_occurrence,
-                                       connected_components, edges_from)
+                                       connected_components, edges_from, key_set)
 from chainlens.operators.similarity import lsh_similar_pairs, near_duplicate_pairs
 
 
@@ -20,12 +20,12 @@ def test_seed_graph_counts(spark):
     g.add_vertices(VertexTable("orders", orders, "order_id"))
     g.add_vertices(VertexTable("order_items", lines.select("order_item_id"), "order_item_id"))
     g.add_vertices(VertexTable("maintenance_logs", logs, "log_id"))
-    ik = items.select("item_id")
-    g.add_edges(EdgeTable("oc", edges_from(lines, "order_id", "item_id", orders, ik), "orders", "order_id", "items",
-                          "item_id"))
-    g.add_edges(EdgeTable("oic", edges_from(lines, "order_item_id", "item_id", lines.select("order_item_id"), ik),
+    ik = key_set(items, "item_id")
+    g.add_edges(EdgeTable("oc", edges_from(lines, "order_id", "item_id", key_set(orders, "order_id"), ik), "orders",
+                          "order_id", "items", "item_id"))
+    g.add_edges(EdgeTable("oic", edges_from(lines, "order_item_id", "item_id", None, ik),
                           "order_items", "order_item_id", "items", "item_id"))
-    g.add_edges(EdgeTable("ml", edges_from(logs, "log_id", "item_id", logs.select("log_id"), ik),
+    g.add_edges(EdgeTable("ml", edges_from(logs, "log_id", "item_id", None, ik),
                           "maintenance_logs", "log_id", "items", "item_id"))
     counts = {r.dst_key: r["count"] for r in g.edge_frame().groupBy("dst_key").count().collect()}
     assert counts == {1001: 1, 1002: 1, 1003: 1, 1004: 1, 1005: 1, 1006: 3, 1007: 3, 1008: 2, 1009: 1, 1010: 1}
