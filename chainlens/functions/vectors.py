@@ -75,3 +75,20 @@ def distance(a: VectorLike, b: VectorLike, metric: str = "euclidean") -> Column:
 def rounded(score: Column, places: int = 6) -> Column:
     """Scores are ranked after rounding so that float noise never decides a tie."""
     return F.round(score, places)
+
+
+def from_text(text: Column, dimension: int | None = None) -> Column:
+    """Parse a vector written as JSON text ('[0.1, -0.2, ...]') into ``array<float>``.
+
+    Malformed text gives NULL, as does a vector of another length when
+    ``dimension`` is given.
+    """
+    vec = F.from_json(text, "array<float>")
+    if dimension is not None:
+        vec = F.when(F.size(vec) == dimension, vec)
+    return vec
+
+
+def to_text(vec: Column) -> Column:
+    """A vector written as JSON text."""
+    return F.to_json(vec)

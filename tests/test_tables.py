@@ -2,6 +2,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from chainlens.functions.dates import parse_date_text
@@ -102,3 +103,15 @@ def test_positions_follow_a_total_order(spark):
     want = sorted(enumerate(names), key=lambda t: (t[1] is None, (t[1] or "").encode(), t[0]))
     assert [r.id for r in sorted(got, key=lambda r: r.position)] == [i for i, _ in want]
     assert sorted(r.position for r in got) == list(range(1, len(names) + 1))
+
+
+def test_vector_text_round_trip(spark):
+    from chainlens.functions import vectors as V
+
+    rows = [(1, [0.5, -0.25, 1e-7]), (2, None), (3, [1.0, 2.0])]
+    df = spark.createDataFrame(rows, "k bigint, v array<float>")
+    back = df.select("k", "v", V.from_text(V.to_text(F.col("v")), 3).alias("w")).collect()
+    got = {r.k: r.w for r in back}
+    assert got[1] == [0.5, -0.25, float(np.float32(1e-7))] and got[2] is None and got[3] is None
+    bad = spark.createDataFrame([("[1.0, oops]",), ("not json",)], "t string")
+    assert all(r.w is None for r in bad.select(V.from_text(F.col("t")).alias("w")).collect())
