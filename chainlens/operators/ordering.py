@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from chainlens.session import ship_package
 
@@ -43,3 +43,65 @@ def with_positions(df: DataFrame, order: list[Column], partitions: int | None =
             yield pa.RecordBatch.from_arrays(list(b.columns) + [pa.array(pos)], names=b.schema.names + [out])
 
     return frozen.mapInArrow(number, schema)
+
+
+def _plain(x):
+    """Collected struct values as dicts, the form Arrow takes back."""
+    return x.asDict(recursive=True) if isinstance(x, Row) else x
+
+
+def with_next(df: DataFrame, key: str, order: list[str], value: str, out: str,
+              partitions: int | None = None) -> DataFrame:
+    """``df`` with ``out`` = ``value`` of the next row of the same ``key`` in ``order`` (NULL for the last).
+
+    The same result as ``lead(value) over (partition by key order by ...)``
+    without holding a key's rows in one task: rows are range-partitioned on
+    (key, order), so a key with very many rows spans several partitions, and
+    each partition's last row takes its successor from the first row of the
+    next non-empty partition (one row per partition reaches the driver).
+    ``order`` must make the order total within a key.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(key)] + [F.col(c) for c in order]
+    frozen = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    key_idx, val_idx = frozen.columns.index(key), frozen.columns.index(value)
+
+    def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pid = TaskContext.get().partitionId()
+        for b in batches:
+            if b.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([pid], pa.int32()), b.column(key_idx).slice(0, 1), b.column(val_idx).slice(0, 1)],
+                    names=["pid", "k", "v"])
+                return
+
+    vfield = frozen.schema[value]
+    kfield = frozen.schema[key]
+    heads_schema = StructType([StructField("pid", IntegerType()), StructField("k", kfield.dataType),
+                               StructField("v", vfield.dataType)])
+    heads = {r.pid: (_plain(r.k), _plain(r.v)) for r in frozen.mapInArrow(first_row, heads_schema).collect()}
+    successor = {}
+    following = None
+    for p in range(frozen.rdd.getNumPartitions() - 1, -1, -1):
+        successor[p] = following
+        if p in heads:
+            following = heads[p]
+    schema = StructType(list(frozen.schema.fields) + [StructField(out, vfield.dataType, True)])
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pid = TaskContext.get().partitionId()
+        tables = [b for b in batches if b.num_rows]
+        if not tables:
+            return
+        t = pa.Table.from_batches(tables).combine_chunks()
+        keys, vals = t.column(key_idx).to_pylist(), t.column(val_idx).to_pylist()
+        nxt = [vals[i + 1] if keys[i + 1] == keys[i] else None for i in range(len(keys) - 1)]
+        after = successor.get(pid)
+        nxt.append(after[1] if after is not None and after[0] == keys[-1] else None)
+        out_col = pa.array(nxt, type=t.schema.field(val_idx).type)
+        for b in pa.Table.from_arrays(list(t.columns) + [out_col], names=t.column_names + [out]).to_batches():
+            yield b
+
+    return frozen.mapInArrow(attach, schema)

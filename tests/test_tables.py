@@ -115,3 +115,18 @@ def test_vector_text_round_trip(spark):
     assert got[1] == [0.5, -0.25, float(np.float32(1e-7))] and got[2] is None and got[3] is None
     bad = spark.createDataFrame([("[1.0, oops]",), ("not json",)], "t string")
     assert all(r.w is None for r in bad.select(V.from_text(F.col("t")).alias("w")).collect())
+
+
+def test_next_row_spans_partitions_for_a_hot_key(spark):
+    from chainlens.operators.ordering import with_next
+
+    # Made-up feed: key 7 holds most rows, so it spans several range partitions.
+    rows = [(7, i, i * 10) for i in range(200)] + [(3, 5, 1), (3, 1, 2), (9, 0, 3)]
+    df = spark.createDataFrame(rows, "k bigint, o bigint, v bigint")
+    got = {(r.k, r.o): r.nxt for r in with_next(df, "k", ["o"], "v", "nxt", partitions=6).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted((o, v) for kk, o, v in rows if kk == k)
+        for (o, _), nxt in zip(mine, [v for _, v in mine[1:]] + [None]):
+            want[(k, o)] = nxt
+    assert got == want
