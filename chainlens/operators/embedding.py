@@ -46,20 +46,31 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 def backfill_restartable(df: DataFrame, key: str, text: str, vector: str, out_dir: str, buckets: int = 8,
                          encoder: Encoder = hash_encode, flag: str = "filled") -> DataFrame:
-    """Backfill in key buckets, each committed as its own write.
+    """Backfill missing vectors in key buckets, each committed as its own write.
 
-    A bucket whose folder is already committed is skipped, so a run that stops
-    part-way resumes with the buckets still missing; finished work is never
-    redone and stored vectors are never recomputed.
+    One pass splits the input: rows that already have a vector go to
+    ``kept`` untouched, rows without one to ``todo/bucket=<b>``. Each bucket is
+    then embedded and committed separately, reading only its own partition. A
+    run that stops part-way resumes with the steps not yet committed, so
+    finished work is never redone and stored vectors are never recomputed.
     """
     spark = df.sparkSession
+    split_dir = os.path.join(out_dir, "split")
+    if not _committed(spark, split_dir):
+        missing = F.col(vector).isNull()
+        tagged = df.withColumn("__part", F.when(missing, F.concat(F.lit("todo-"), F.pmod(
+            F.xxhash64(F.col(key)), F.lit(buckets)).cast("string"))).otherwise(F.lit("kept")))
+        tagged.write.mode("overwrite").partitionBy("__part").parquet(split_dir)
+    split = spark.read.parquet(split_dir)
     for b in range(buckets):
-        path = os.path.join(out_dir, f"bucket={b}")
+        path = os.path.join(out_dir, "done", f"bucket={b}")
         if _committed(spark, path):
             continue
-        part = df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)) == b)
-        backfill(part, text, vector, encoder, flag).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(out_dir).drop("bucket")
+        todo = split.where(F.col("__part") == f"todo-{b}").drop("__part")
+        backfill(todo, text, vector, encoder, flag).write.mode("overwrite").parquet(path)
+    kept = split.where(F.col("__part") == "kept").drop("__part").withColumn(flag, F.lit(False))
+    done = spark.read.schema(kept.schema).parquet(os.path.join(out_dir, "done"))
+    return kept.unionByName(done.select(*kept.columns))
 
 
 def append_embedded(stored: DataFrame, rows: DataFrame, key: str, text: str, vector: str, out_path: str,

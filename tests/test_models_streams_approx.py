@@ -180,3 +180,22 @@ def test_order_item_components_match_union_find(spark, data_dir):
         comp.setdefault(find(i), []).append(i)
     want = {i: min(members) for members in comp.values() for i in members}
     assert got == want
+
+
+def test_backfill_resumes_without_redoing_committed_buckets(spark, scratch):
+    from chainlens.operators.embedding import backfill_restartable
+
+    # Made-up maintenance notes; half already carry a vector.
+    rows = [(i, f"made-up note {i} pump seal", [1.0, 0.0] if i % 2 else None) for i in range(40)]
+    df = spark.createDataFrame(rows, "log_id bigint, log_text string, log_text_vector array<float>")
+    out = os.path.join(scratch, "bf")
+    first = {r.log_id: (r.log_text_vector, r.filled) for r in backfill_restartable(df, "log_id", "log_text",
+                                                                                    "log_text_vector", out, 4).collect()}
+    stamps = {d: os.path.getmtime(os.path.join(out, "done", d, "_SUCCESS"))
+              for d in os.listdir(os.path.join(out, "done"))}
+    again = {r.log_id: (r.log_text_vector, r.filled) for r in backfill_restartable(df, "log_id", "log_text",
+                                                                                    "log_text_vector", out, 4).collect()}
+    assert again == first and len(first) == 40
+    assert all(os.path.getmtime(os.path.join(out, "done", d, "_SUCCESS")) == t for d, t in stamps.items())
+    assert all(first[i][0] == [1.0, 0.0] and not first[i][1] for i in range(1, 40, 2))
+    assert all(first[i][1] and len(first[i][0]) == 64 for i in range(0, 40, 2))
