@@ -58,65 +58,64 @@ def _run(writer, checkpoint: str) -> None:
 # Item change feed merged into the catalog
 # ---------------------------------------------------------------------------
 
-def merge_item_changes(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one batch of item changes into a catalog carrying the applied change's order.
-
-    Within the batch, the latest change per item wins (changed_at, then
-    change_id); it replaces the stored values only if it is later than the
-    change already applied, so a late change never overwrites a newer one.
-    Repeated changes are harmless: applying the same change twice is a no-op.
-    """
-    win = maintenance.latest_per_key(batch, "item_id", ["changed_at", "change_id"], ITEM_VALUES)
-    w = win.select("item_id", *[F.col(c).alias(f"__n_{c}") for c in ["changed_at", "change_id"] + ITEM_VALUES])
-    j = table.join(w, "item_id", "full_outer")
-    newer = F.col("__n_changed_at").isNotNull() & (
-        F.col("_applied_at").isNull()
-        | (F.struct(F.col("__n_changed_at"), F.col("__n_change_id"))
-           > F.struct(F.col("_applied_at"), F.col("_applied_id"))))
-    cols = [F.col("item_id")]
-    for field in table.schema.fields:
-        c = field.name
-        if c == "item_id":
-            continue
-        if c in ITEM_VALUES:
-            cols.append(F.when(newer, F.col(f"__n_{c}")).otherwise(F.col(c)).cast(field.dataType).alias(c))
-        elif c == "_applied_at":
-            cols.append(F.when(newer, F.col("__n_changed_at")).otherwise(F.col(c)).alias(c))
-        elif c == "_applied_id":
-            cols.append(F.when(newer, F.col("__n_change_id")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+def _winners(changes: DataFrame) -> DataFrame:
+    """The latest change per item (changed_at, then change_id); repeated changes collapse."""
+    return maintenance.latest_per_key(changes, "item_id", ["changed_at", "change_id"], ITEM_VALUES)
 
 
 def item_upsert_stream(spark: SparkSession, base_items: DataFrame, landing: str, table_dir: str,
-                       checkpoint: str, max_files: int | None = None) -> DataFrame:
+                       checkpoint: str, max_files: int | None = None, compact_every: int = 8) -> DataFrame:
     """Apply every change file that has landed to the stored catalog; return the current catalog.
 
-    The catalog is stored as one version per micro-batch (``table_dir/v=<batch
-    id>``), each derived from the last committed version before it, so a
-    replayed batch rewrites the same version. The first version starts from
-    ``base_items``.
+    Each micro-batch stores only its own winning change per item
+    (``table_dir/changes/batch=<id>``, rewritten whole if the batch is
+    replayed), so a batch costs what its changes cost, not what the catalog
+    costs. Every ``compact_every`` batches the winners so far are folded into
+    a snapshot (``table_dir/snapshot/v=<id>``). The catalog is the base table
+    upserted with the latest change per item over the snapshot and the newer
+    batches; because the latest change always wins, a late change never
+    overwrites a newer one, whatever order the batches arrive in.
     """
+    changes_dir = os.path.join(table_dir, "changes")
+    snapshots = os.path.join(table_dir, "snapshot")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table_dir, before=batch_id)
-        if prev is None:
-            current = base_items.withColumn("_applied_at", F.lit(None).cast("timestamp_ntz")).withColumn(
-                "_applied_id", F.lit(None).cast("bigint"))
-        else:
-            current = spark.read.parquet(prev)
-        merged = merge_item_changes(current, batch.distinct())
-        merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
+        _winners(batch).write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch={batch_id}"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _winners(current_winners(spark, table_dir, upto=batch_id)).write.mode("overwrite").parquet(
+                os.path.join(snapshots, f"v={batch_id}"))
 
     _run(_stream(spark, "stock_item_changes", landing, max_files).writeStream.foreachBatch(merge), checkpoint)
     return current_catalog(spark, base_items, table_dir)
 
 
+def current_winners(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
+    """Latest change per item over the newest snapshot and the batches after it (up to ``upto``)."""
+    snap = latest_version(spark, os.path.join(table_dir, "snapshot"),
+                          before=None if upto is None else upto + 1)
+    since = int(snap.rsplit("=", 1)[1]) if snap else -1
+    fs, root = _fs(spark, os.path.join(table_dir, "changes"))
+    parts = []
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("batch=") and since < int(name[6:]) <= (upto if upto is not None else 1 << 62):
+                parts.append(os.path.join(table_dir, "changes", name))
+    frames = [spark.read.parquet(p) for p in parts] + ([spark.read.parquet(snap)] if snap else [])
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def current_catalog(spark: SparkSession, base_items: DataFrame, table_dir: str) -> DataFrame:
-    latest = latest_version(spark, table_dir)
-    if latest is None:
+    """The base catalog with the winning change of every item applied (new items added)."""
+    changes = current_winners(spark, table_dir)
+    if changes is None:
         return base_items
-    return spark.read.parquet(latest).select(*base_items.columns)
+    return maintenance.upsert(base_items, _winners(changes), "item_id", ITEM_VALUES).select(*base_items.columns)
 
 
 # ---------------------------------------------------------------------------

@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from chainlens.operators import models as M
@@ -52,7 +53,8 @@ def _write(spark, rows, schema, path):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def test_item_change_stream_survives_restarts_and_late_changes(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_item_change_stream_survives_restarts_and_late_changes(spark, scratch, compact_every):
     items_schema = ("item_id bigint, item_name string, item_type string, unit_price decimal(10,2), "
                     "quantity_in_stock bigint, supplier_id bigint, weight_category string")
     base = spark.createDataFrame([(1, "a", "t", None, 5, 9, "light"), (2, "b", "t", None, 6, 9, "heavy")], items_schema)
@@ -65,12 +67,12 @@ def test_item_change_stream_survives_restarts_and_late_changes(spark, scratch):
                [(13, 3, t(2024, 1, 1), "c2", None, 2, None)]]
     for b in batches:
         _write(spark, b, ch, landing)
-        out = jobs.item_upsert_stream(spark, base, landing, table, ckpt)
+        out = jobs.item_upsert_stream(spark, base, landing, table, ckpt, compact_every=compact_every)
     got = {r.item_id: (r.item_name, r.quantity_in_stock, r.item_type) for r in out.collect()}
     assert got == {1: ("a-new", 7, "t"), 2: ("b", 6, "t"), 3: ("c2", 2, None)}
     # A restart with nothing new changes nothing.
     again = {r.item_id: (r.item_name, r.quantity_in_stock, r.item_type)
-             for r in jobs.item_upsert_stream(spark, base, landing, table, ckpt).collect()}
+             for r in jobs.item_upsert_stream(spark, base, landing, table, ckpt, compact_every=compact_every).collect()}
     assert again == got
 
 
