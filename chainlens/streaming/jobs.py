@@ -160,7 +160,7 @@ def daily_review_counts_stream(spark: SparkSession, landing: str, result_dir: st
     group stays in the state store, so a review counts however late it
     arrives; when arrival lateness is known to be bounded, ``lateness`` sets a
     watermark that lets old days leave the state. Each batch's updated groups
-    are merged into the stored table, one version per batch id.
+    are stored per batch id (a replayed batch rewrites its own folder).
     """
     reviews = _stream(spark, "supplier_reviews", landing, max_files).where(
         F.col("supplier_id").isNotNull() & F.col("review_date").isNotNull())
@@ -172,20 +172,20 @@ def daily_review_counts_stream(spark: SparkSession, landing: str, result_dir: st
         F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
         F.sum(F.col("rating").cast("double")).alias("rating_sum"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         upd = batch.select("supplier_id", F.to_date(F.col("w.start")).alias("day"), "reviews", "rated",
-                           "rating_sum")
-        prev = latest_version(spark, result_dir, before=batch_id)
-        if prev is not None:
-            old = spark.read.parquet(prev).join(upd.select("supplier_id", "day"), ["supplier_id", "day"],
-                                                "left_anti")
-            upd = old.unionByName(upd)
-        upd.write.mode("overwrite").parquet(os.path.join(result_dir, f"v={batch_id}"))
-
-    _run(daily.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    out = spark.read.parquet(latest_version(spark, result_dir))
-    return out.select("supplier_id", "day", "reviews",
-                      F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"))
+                           "rating_sum", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        upd.write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
+
+    _run(daily.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    # Each batch stored the groups it updated, with totals from the state store;
+    # a group's current totals are those of the latest batch that touched it.
+    updates = spark.read.parquet(result_dir)
+    latest = maintenance.latest_per_key(
+        updates.withColumn("__key", F.struct("supplier_id", "day")), "__key", ["batch_id"],
+        ["supplier_id", "day", "reviews", "rated", "rating_sum"])
+    return latest.select("supplier_id", "day", "reviews",
+                         F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"))
 
 
 # ---------------------------------------------------------------------------
