@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -47,12 +47,6 @@ def _empty_like(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
 
 
-def with_distance(df: DataFrame, vector: str, probe: list[float], metric: str, out: str = "distance") -> DataFrame:
-    if any(x is None for x in probe):
-        return df.withColumn(out, F.lit(None).cast("double"))
-    return df.withColumn(out, V.distance(F.col(vector), probe, metric))
-
-
 def _batch_scores(batch: pa.RecordBatch, vector: str, probe: np.ndarray, kind: str, rating: str | None,
                   weight: float, scale: float) -> tuple[np.ndarray, np.ndarray]:
     """(scores, defined) of every row of a batch against one probe.
@@ -149,14 +143,6 @@ def nearest(df: DataFrame, vector: str, probe: list[float] | None, k: int, metri
     return top_k_scan(df, vector, probe, k, metric.lower(), key, out)
 
 
-def hybrid_score(vector: Column, probe: list[float], rating: Column, scale: float = 5.0,
-                 weight: float = 0.7) -> Column:
-    """weight * (1 - cosine distance) + (1 - weight) * rating / scale; NULL if any part is."""
-    return F.lit(weight) * (F.lit(1.0) - V.cosine(vector, probe)) + F.lit(1.0 - weight) * (
-        rating.cast("double") / F.lit(scale)
-    )
-
-
 def hybrid(df: DataFrame, vector: str, probe: list[float] | None, rating: str, k: int, key: str,
            scale: float = 5.0, weight: float = 0.7, out: str = "hybrid_score") -> DataFrame:
     """The k rows with the highest hybrid score (rounded to 6 places), ties to the lower key."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.dates import parse_date_text
@@ -238,7 +238,7 @@ TEXT_COLUMNS = [("shipment_reports", "report_id", "report_text"),
                 ("maintenance_logs", "log_id", "log_text")]
 
 
-def text_problem(text: F.Column, max_words: int = 1000) -> F.Column:
+def text_problem(text: Column, max_words: int = 1000) -> Column:
     """First problem of a free-text value: null, blank, placeholder, no_token or too_long."""
     stripped = strip_ws(text)
     return (F.when(text.isNull(), "null").when(stripped == "", "blank")

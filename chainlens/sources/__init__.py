@@ -1,3 +1,5 @@
 """Table sources: declared schemas, readers and file listings."""
 
-from chainlens.sources.tables import TABLES, FOREIGN_KEYS, read_table, table_path
+from chainlens.sources.tables import FOREIGN_KEYS, TABLES, read_table, table_path
+
+__all__ = ["FOREIGN_KEYS", "TABLES", "read_table", "table_path"]

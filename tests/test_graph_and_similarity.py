@@ -1,7 +1,6 @@
 import itertools
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from chainlens.operators.clustering import kmeans
 from chainlens.operators.graph import (EdgeTable, PropertyGraph, VertexTable, co_occurrence,
