@@ -1,4 +1,4 @@
-"""Publishing the reference rankings: run them all, write each to its own folder.
+"""Publishing the standard rankings: run them all, write each to its own folder.
 
 A run writes every result under ``out_dir/runs/<run id>/<query>``; only when
 all have been written is ``out_dir/CURRENT`` replaced with the new run id, so
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chainlens.plans import graph_queries, rankings, search_queries
 from chainlens.session import work_dir
 
-REFERENCE_QUERIES = {
+STANDARD_QUERIES = {
     "nearest_shipment_report": search_queries.nearest_shipment_report,
     "nearest_supplier_review": search_queries.nearest_supplier_review,
     "hybrid_review_search": search_queries.hybrid_review_search,
@@ -58,10 +58,10 @@ def publish_rankings_to(spark: SparkSession, root: str, out_dir: str) -> DataFra
 
     # Independent queries: their jobs run side by side; any failure stops the switch below.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(write, REFERENCE_QUERIES.items()))
+        list(pool.map(write, STANDARD_QUERIES.items()))
     _write_text(spark, os.path.join(out_dir, "CURRENT"), run_id)
     counts = [spark.read.parquet(os.path.join(run_dir, n)).groupBy().agg(
-        F.lit(n).alias("query_name"), F.count(F.lit(1)).alias("result_rows")) for n in REFERENCE_QUERIES]
+        F.lit(n).alias("query_name"), F.count(F.lit(1)).alias("result_rows")) for n in STANDARD_QUERIES]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -69,5 +69,5 @@ def publish_rankings_to(spark: SparkSession, root: str, out_dir: str) -> DataFra
 
 
 def publish_rankings(spark: SparkSession, root: str) -> DataFrame:
-    """Run the sixteen reference queries, publish their results, and report row counts."""
+    """Run the sixteen standard search, graph and ranking queries, publish them, and report row counts."""
     return publish_rankings_to(spark, root, work_dir(spark, "publish_rankings"))

@@ -130,3 +130,16 @@ def test_next_row_spans_partitions_for_a_hot_key(spark):
         for (o, _), nxt in zip(mine, [v for _, v in mine[1:]] + [None]):
             want[(k, o)] = nxt
     assert got == want
+
+
+def test_file_inventory_lists_sizes_and_bytes(spark, scratch):
+    from chainlens.plans.catalog import file_inventory
+
+    # Made-up files for the test.
+    for name, body in (("a.bin", b"abc"), ("b.bin", b"")):
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(body)
+    rows = {r.file_name: r for r in file_inventory(spark, scratch, "*.bin", digest=True, content=True).collect()}
+    assert rows["a.bin"].size_bytes == 3 and bytes(rows["a.bin"].content) == b"abc"
+    assert rows["a.bin"].sha256 == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
+    assert rows["b.bin"].size_bytes == 0

@@ -23,6 +23,7 @@ def _py_encode(text):
     return (v / np.linalg.norm(v)).astype(np.float32)
 
 
+# Made-up texts for the test, including empty, punctuation-only and non-ASCII ones.
 TEXTS = ["Heavy items", "heavy ITEMS!!", "items heavy", "light", "  medium ", "", "   ", None, "n/a",
          "émoji 🚚 only déjà", "¿¡!?", "low delay low delay", "a" * 50 + " 42"]
 
