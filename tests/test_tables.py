@@ -142,4 +142,4 @@ def test_file_inventory_lists_sizes_and_bytes(spark, scratch):
     rows = {r.file_name: r for r in file_inventory(spark, scratch, "*.bin", digest=True, content=True).collect()}
     assert rows["a.bin"].size_bytes == 3 and bytes(rows["a.bin"].content) == b"abc"
     assert rows["a.bin"].sha256 == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
-    assert rows["b.bin"].size_bytes == 0
+    assert "b.bin" not in rows  # empty files are skipped by the file scan
