@@ -25,8 +25,9 @@ def with_positions(df: DataFrame, order: list[Column], partitions: int | None =
     """``df`` sorted by ``order`` (which must be a total order) with a 1-based ``out`` column."""
     spark = df.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range partitions to the data.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order)
     frozen = ranged.checkpoint(eager=True)
     sizes = {r[0]: r[1] for r in frozen.groupBy(F.spark_partition_id().alias("p")).count().collect()}
     offsets, acc = {}, 0
@@ -63,9 +64,9 @@ def with_next(df: DataFrame, key: str, order: list[str], value: str, out: str,
     """
     spark = df.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(key)] + [F.col(c) for c in order]
-    frozen = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    frozen = ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
     key_idx, val_idx = frozen.columns.index(key), frozen.columns.index(value)
 
     def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

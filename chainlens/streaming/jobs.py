@@ -47,8 +47,23 @@ def _stream(spark: SparkSession, table: str, landing: str, max_files: int | None
     return reader.parquet(landing)
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a query over everything that has landed, then stop.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    query (it is recorded in the checkpoint, so restarts keep it); by default
+    the session's shuffle-partition setting applies.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if state_partitions else None
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if state_partitions:
+            spark.conf.set(key, previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -129,7 +144,7 @@ def _versioned_result(spark: SparkSession, result_dir: str):
 
 
 def review_stats_stream(spark: SparkSession, landing: str, result_dir: str, checkpoint: str,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Running per-supplier review count, rated count, mean rating and delay-label mix.
 
     The aggregation state lives in the checkpoint, so a restart resumes the
@@ -144,7 +159,8 @@ def review_stats_stream(spark: SparkSession, landing: str, result_dir: str, chec
         F.count(F.when(label == "low delay", 1)).alias("low"),
         F.count(F.when(label == "medium delay", 1)).alias("medium"),
         F.count(F.when(label == "high delay", 1)).alias("high"))
-    _run(stats.writeStream.outputMode("complete").foreachBatch(_versioned_result(spark, result_dir)), checkpoint)
+    _run(stats.writeStream.outputMode("complete").foreachBatch(_versioned_result(spark, result_dir)), checkpoint,
+         state_partitions)
     latest = latest_version(spark, result_dir)
     out = spark.read.parquet(latest)
     return out.select("supplier_id", "reviews", "rated",
@@ -153,7 +169,8 @@ def review_stats_stream(spark: SparkSession, landing: str, result_dir: str, chec
 
 
 def daily_review_counts_stream(spark: SparkSession, landing: str, result_dir: str, checkpoint: str,
-                               max_files: int | None = None, lateness: str | None = None) -> DataFrame:
+                               max_files: int | None = None, lateness: str | None = None,
+                               state_partitions: int | None = None) -> DataFrame:
     """Daily review counts and mean rating per supplier, late reviews counted in their own day.
 
     Groups are keyed by event day. Without ``lateness`` every (supplier, day)
@@ -177,7 +194,7 @@ def daily_review_counts_stream(spark: SparkSession, landing: str, result_dir: st
                            "rating_sum", F.lit(batch_id).cast("bigint").alias("batch_id"))
         upd.write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    _run(daily.writeStream.outputMode("update").foreachBatch(store), checkpoint, state_partitions)
     # Each batch stored the groups it updated, with totals from the state store;
     # a group's current totals are those of the latest batch that touched it.
     updates = spark.read.parquet(result_dir)
