@@ -28,7 +28,7 @@ from chainlens.functions import vectors as V
 from chainlens.operators.broadcast import bounded_collect
 from chainlens.session import ship_package
 
-MAX_PROBES_PER_PASS = 50_000
+MAX_PROBES_PER_PASS = 10_000
 
 
 def probe_vector(questions: DataFrame, question_id: int, key: str = "question_id",
@@ -182,11 +182,12 @@ def _scores(kind: str, mat: np.ndarray, probe: np.ndarray, rating: np.ndarray |
         return weight * (1.0 - cos_dist) + (1.0 - weight) * (rating / scale)
 
 
-def _partial_top_k(groups, key: str, vector: str, rating: str | None, kind: str, k: int,
+def _partial_top_k(groups_bc, key: str, vector: str, rating: str | None, kind: str, k: int,
                    weight: float, scale: float):
     descending = kind == "hybrid"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groups_bc.value
         for batch in batches:
             keys = batch.column(key).to_numpy(zero_copy_only=False)
             vecs = batch.column(vector)
@@ -240,9 +241,9 @@ def batch_top_k(corpus: DataFrame, key: str, vector: str, probes: DataFrame, pro
 
     Returns ``(probe_key, corpus_key, score, rank)``. ``kind`` is a distance
     ('euclidean', 'manhattan', 'cosine'; smallest first) or 'hybrid'
-    (cosine similarity blended with ``rating``; largest first). The probe table
-    is shipped to every task only after a count proves it small; larger probe
-    sets are processed in slices of at most ``MAX_PROBES_PER_PASS`` probes.
+    (cosine similarity blended with ``rating``; largest first). The probes go
+    to the executors as a broadcast variable, at most ``MAX_PROBES_PER_PASS``
+    at a time (counted first); larger probe sets are processed in slices.
     """
     ship_package(corpus.sparkSession)
     probes = probes.where(F.col(probe_vector_col).isNotNull()).select(probe_key, probe_vector_col)
@@ -257,8 +258,9 @@ def batch_top_k(corpus: DataFrame, key: str, vector: str, probes: DataFrame, pro
         groups = _probe_groups([(int(r[0]), list(r[1])) for r in rows])
         if not groups:
             continue
+        groups_bc = corpus.sparkSession.sparkContext.broadcast(groups)
         parts.append(scan.mapInArrow(
-            _partial_top_k(groups, key, vector, rating, kind, k, weight, scale),
+            _partial_top_k(groups_bc, key, vector, rating, kind, k, weight, scale),
             "probe_key bigint, corpus_key bigint, score double",
         ))
     spark = corpus.sparkSession
