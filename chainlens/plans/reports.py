@@ -309,6 +309,38 @@ def approx_distinct_items_per_supplier(spark: SparkSession, root: str, rsd: floa
                                         F.approx_count_distinct("item_id", rsd).alias("distinct_items"))
 
 
+PROBLEM_STATUSES = ("delayed", "returned", "lost")
+
+
+def supplier_lead_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean promised lead time (expected minus order day) per supplier and quarter, and its change.
+
+    Shows suppliers stretching their promises. Orders need a supplier and both
+    dates; the change is against the supplier's previous quarter with orders.
+    """
+    orders = read_table(spark, root, "purchase_orders").where(
+        F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull() & F.col("expected_delivery").isNotNull())
+    q = orders.groupBy("supplier_id", F.trunc("order_date", "quarter").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(F.datediff("expected_delivery", "order_date").cast("double")).alias("mean_lead_days"))
+    w = Window.partitionBy("supplier_id").orderBy("quarter")
+    return q.withColumn("change", F.col("mean_lead_days") - F.lag("mean_lead_days").over(w))
+
+
+def warehouse_shipment_problem_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin warehouse and month: shipments and the share delayed, returned or lost.
+
+    Status labels are trimmed and lower-cased first; shipments without a
+    warehouse or date are left out.
+    """
+    ships = read_table(spark, root, "shipments").where(
+        F.col("warehouse_id").isNotNull() & F.col("shipment_date").isNotNull())
+    bad = normalize_label("shipment_status").isin(*PROBLEM_STATUSES)
+    g = ships.groupBy("warehouse_id", F.trunc("shipment_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("shipments"), F.count(F.when(bad, 1)).alias("problems"))
+    return g.withColumn("problem_rate", F.col("problems").cast("double") / F.col("shipments"))
+
+
 # ---------------------------------------------------------------------------
 # The same reports stated in DuckDB SQL (test oracles)
 # ---------------------------------------------------------------------------
@@ -471,3 +503,17 @@ SELECT CAST(date_trunc('month', expected_delivery) AS DATE) AS month, count(*) A
        count(*) FILTER (WHERE days_late > 0) AS late, count(*) FILTER (WHERE days_late <= 0) AS on_time,
        avg(CAST(days_late AS DOUBLE)) AS mean_days_late, CAST(max(days_late) AS INT) AS max_days_late
 FROM ({_DELIVERED}) GROUP BY 1"""
+
+SUPPLIER_LEAD_TIME_TREND_SQL = """
+WITH q AS (SELECT supplier_id, CAST(date_trunc('quarter', order_date) AS DATE) AS quarter, count(*) AS orders,
+                  avg(CAST(datediff('day', order_date, expected_delivery) AS DOUBLE)) AS mean_lead_days
+           FROM purchase_orders
+           WHERE supplier_id IS NOT NULL AND order_date IS NOT NULL AND expected_delivery IS NOT NULL GROUP BY 1, 2)
+SELECT *, mean_lead_days - lag(mean_lead_days) OVER (PARTITION BY supplier_id ORDER BY quarter) AS change FROM q"""
+
+WAREHOUSE_SHIPMENT_PROBLEM_RATE_SQL = f"""
+SELECT warehouse_id, CAST(date_trunc('month', shipment_date) AS DATE) AS month, count(*) AS shipments,
+       count(*) FILTER (WHERE {norm_label('shipment_status')} IN ('delayed', 'returned', 'lost')) AS problems,
+       CAST(count(*) FILTER (WHERE {norm_label('shipment_status')} IN ('delayed', 'returned', 'lost')) AS DOUBLE)
+         / count(*) AS problem_rate
+FROM shipments WHERE warehouse_id IS NOT NULL AND shipment_date IS NOT NULL GROUP BY 1, 2"""
