@@ -13,12 +13,13 @@ A learned sentence model can be used instead through
 Two implementations compute bit-identical vectors (the pre-normalisation sums
 are exact half-integers, so summation order cannot change them):
 
-* ``hash_encode_sql`` -- pure Spark SQL expressions. Spark evaluates the
-  per-token lambdas interpretively, at about a millisecond per token, so it is
-  used only for short labels and phrases (a handful of distinct values).
 * ``hash_encode`` -- an Arrow-batched pandas UDF that hashes with ``hashlib``
-  and sums with NumPy, caching each token's digits per worker; used for free
-  text columns.
+  and sums with NumPy, caching each token's digits per worker. The jobs use it
+  for text columns and labels; ``encode_text`` is the same function for one
+  constant phrase on the driver.
+* ``hash_encode_sql`` -- the same encoder as pure Spark SQL expressions, for
+  plans that must stay inside the JVM. Spark evaluates its per-token lambdas
+  interpretively, at about a millisecond per token, so it suits short values.
 """
 
 from __future__ import annotations

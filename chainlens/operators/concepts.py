@@ -3,10 +3,10 @@
 A label column (a weight or delay category) has few distinct values, so each
 distinct label is embedded once and its distance to every phrase computed once;
 the small label table is then joined back. The join is a broadcast only after
-a count proves the label table small; otherwise it stays a shuffle join. Phrases
-are constants: their vectors are computed once on the driver with the same
-encoder and enter the plan as literal arrays. Rows
-with a NULL or token-free label get NULL scores.
+a count proves the label table small; otherwise it stays a shuffle join.
+Phrases are constants: their vectors are computed once on the driver with the
+same encoder and enter the plan as literal arrays. Rows with a NULL or
+token-free label get NULL scores.
 """
 
 from __future__ import annotations
