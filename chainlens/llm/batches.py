@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text handled at once; a longer single text is still handled whole.
-PIECE_BYTES = 3 << 20
+PIECE_BYTES = 2 << 20
 
 #: White space that separates words, as byte codes.
 _SPACE = np.zeros(256, bool)

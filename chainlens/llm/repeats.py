@@ -25,7 +25,7 @@ from chainlens.session import ship_package, work_dir
 #: Slices of one key that a task compares at most.
 GROUP_SLICES = 20_000
 #: Bytes of slices compared at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 ALWAYS = -(1 << 63)
 RUN = "key long, slice long, doc_id long, check int, at int, n int, twin boolean"
