@@ -172,28 +172,44 @@ def co_occurrence(memberships: DataFrame, group: str, member: str, chunk: int =
     return pairs.groupBy(f"{member}_a", f"{member}_b").agg(F.count(F.lit(1)).alias("together"))
 
 
-def connected_components(vertices: DataFrame, memberships: DataFrame, group: str, member: str,
-                         max_rounds: int = 100) -> DataFrame:
+def _stars(links: DataFrame) -> DataFrame:
+    """One round of hanging every vertex ``a`` on a smaller one ``b``, keeping components as they are.
+
+    First each vertex ties its larger neighbours to its smallest one, then its
+    smaller neighbours; path lengths fall by a constant factor in each round.
+    """
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    low = up.groupBy("a").agg(F.min("b").alias("m"))
+    down = up.join(low, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return down.unionByName(low.withColumnRenamed("m", "b")).distinct()
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """For links between vertices ``a`` and ``b``: each linked vertex ``a`` above its component's smallest, ``b``.
+
+    Runs until nothing changes; every round is checkpointed, so a lost executor costs one round.
+    """
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        links = _stars(links).checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links
+        before = state
+
+
+def connected_components(vertices: DataFrame, memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Component of every member, linked through shared groups; the id is the smallest member.
 
-    Min-label propagation over the bipartite group-member graph: each round a
-    group takes the smallest label of its members and each member the
-    smallest label of its groups. Labels are checkpointed every round, which
-    cuts the lineage and makes a lost executor cost one round, not the job.
+    Each member is linked to the smallest member of each of its groups, which
+    leaves a graph of members alone.
     """
-    edges = memberships.select(group, member).where(F.col(group).isNotNull() & F.col(member).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = vertices.select(member).where(F.col(member).isNotNull()).distinct().withColumn("label", F.col(member))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        g = edges.join(labels, member).groupBy(group).agg(F.min("label").alias("g_label"))
-        pushed = edges.join(g, group).groupBy(member).agg(F.min("g_label").alias("pushed"))
-        new = labels.join(pushed, member, "left").select(
-            member, F.least(F.col("label"), F.coalesce(F.col("pushed"), F.col("label"))).alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), member).where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(member, F.col("label").alias("component_id"))
+    edges = memberships.select(group, member).where(F.col(group).isNotNull() & F.col(member).isNotNull())
+    least = edges.groupBy(group).agg(F.min(member).alias("b"))
+    roots = link_components(edges.join(least, group).select(F.col(member).alias("a"), "b"))
+    members = vertices.select(member).where(F.col(member).isNotNull()).distinct()
+    return members.join(roots.withColumnRenamed("a", member), member, "left").select(
+        member, F.coalesce("b", member).alias("component_id"))
