@@ -45,29 +45,43 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray
     seed, owner = rolling.mixed(elements[part] + (level.astype(np.uint64) + np.uint64(1)) * _STEP), owner[part]
     reach = weights[part] - level
     total = np.bincount(owner, reach.clip(max=1), len(sizes))
+    whole = bool((reach >= 1).all())
     limit = coordinates * (np.log(coordinates) + 2) / np.maximum(total, 1e-9)
     todo = total > 0
     while todo.any():
         rows = np.flatnonzero(todo[owner])
         rank, thrown = np.zeros(len(rows)), np.zeros(len(rows), np.uint64)
         while len(rows):
-            ahead = limit[owner[rows]] - rank
+            until = limit[owner[rows]]
+            ahead = until - rank
             count = np.maximum(1, ahead + 3 * np.sqrt(ahead) - 2).astype(np.int64)
             start = np.cumsum(count) - count
-            each = np.repeat(np.arange(len(rows)), count)
-            number = thrown[each] + (np.arange(len(each)) - start[each]).astype(np.uint64)
-            dart = rolling.mixed(seed[rows][each] ^ (number + np.uint64(1)) * _STEP)
-            gap = -np.log(((dart >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
-            when = np.cumsum(gap)
-            when += (rank - when[start] + gap[start])[each]
-            dart = rolling.mixed(dart ^ _STEP)
-            place = rolling.mixed(dart + _STEP)
-            good = (when < limit[owner[rows]][each]) & ((place >> np.uint64(40)).astype(float) / (1 << 24) < reach[rows][each])
-            order = when[good].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | dart[good] >> np.uint64(32)
-            spot = (dart[good] & np.uint64(0xFFFFFFFF)) % np.uint64(coordinates)
-            np.minimum.at(signature.reshape(-1), owner[rows][each][good] * coordinates + spot.astype(np.int64), order)
+            if len(rows) == count.sum():
+                each = slice(None)
+                dart = seed[rows] ^ (thrown + np.uint64(1)) * _STEP
+            else:
+                each = np.repeat(np.arange(len(rows)), count)
+                dart = seed[rows][each] ^ (thrown[each] + (np.arange(len(each)) - start[each]).astype(np.uint64) + np.uint64(1)) * _STEP
+            dart = rolling.mixed(dart)
+            when = -np.log(((dart >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
+            if isinstance(each, slice):
+                when += rank
+            else:
+                gap = when[start]
+                when = np.cumsum(when)
+                when += (rank - when[start] + gap)[each]
+            good = when < until[each]
+            if not whole:
+                place = rolling.mixed(dart + _STEP)
+                good &= (place >> np.uint64(40)).astype(float) / (1 << 24) < reach[rows][each]
+            good = np.flatnonzero(good)
+            dart = rolling.mixed(dart[good] ^ _STEP)
+            order = when[good].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | dart >> np.uint64(32)
+            spot = ((dart & np.uint64(0xFFFFFFFF)) * np.uint64(coordinates) >> np.uint64(32)).astype(np.int64)
+            base = owner[rows] * coordinates
+            np.minimum.at(signature.reshape(-1), (base[good] if isinstance(each, slice) else base[each[good]]) + spot, order)
             rank, thrown = when[start + count - 1], thrown + count.astype(np.uint64)
-            on = rank < limit[owner[rows]]
+            on = rank < until
             rows, rank, thrown = rows[on], rank[on], thrown[on]
         todo &= (signature == np.iinfo(np.uint64).max).any(1)
         limit = limit * 2

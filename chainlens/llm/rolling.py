@@ -55,10 +55,11 @@ def windows_hash(sums: np.ndarray, length: int) -> np.ndarray:
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
-    h = h ^ (h >> np.uint64(31))
-    h *= _MIX
-    h ^= h >> np.uint64(29)
-    return h
+    """Spreads the bits of each value over all of it."""
+    part = h >> np.uint64(31)
+    out = np.bitwise_xor(h, part, out=part)
+    out *= _MIX
+    return out ^ (out >> np.uint64(29))
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
