@@ -116,9 +116,11 @@ def _fit(labels: np.ndarray, owner: np.ndarray, words: np.ndarray, sentences: np
     return SentenceModel(names, weights[:-1], float(weights[-1]))
 
 
-def fit_sentence_model(labelled: DataFrame, sample: int = SAMPLE) -> SentenceModel:
-    """The sentence model for rows (doc_id, text, label), from at most ``sample`` of them chosen by a hash of doc_id."""
-    rows = with_text(labelled.where("label is not null")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample).select("text", F.col("label").cast("int").alias("label"))
+def fit_sentence_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceModel:
+    """The sentence model for ``docs`` (doc_id, text) and ``labels`` (doc_id, label), from at most ``sample`` labels chosen by a hash of doc_id."""
+    ship_package(docs.sparkSession)
+    chosen = labels.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
+    rows = with_text(docs.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label"))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -177,7 +179,7 @@ def held_out(doc_id: Column) -> Column:
 
 def trained_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceModel:
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
-    return fit_sentence_model(docs.select("doc_id", "text").join(known, "doc_id"), sample)
+    return fit_sentence_model(docs, known, sample)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
