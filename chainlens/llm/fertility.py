@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +31,20 @@ class Words:
     """Token ids of single words as 16-bit integers, remembered."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode, self.known = encode, {}
+        self.encode, self.known, self.before = encode, {}, {}
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         if len(self.known) > MEMORY:
-            self.known = {}
-        known = self.known
-        new = list({w for words in texts for w in words if w not in known})
+            self.known, self.before = {}, self.known
+        known, before = self.known, self.before
+        new = {w for words in texts for w in words if w not in known}
+        known.update((w, before[w]) for w in new if w in before)
+        new = [w for w in new if w not in known]
         known.update(zip(new, (np.array(x, "<u2").tobytes() for x in self.encode(new))))
         return [b"".join(map(known.__getitem__, words)) for words in texts]
 
 
+@lru_cache(maxsize=1)
 def _vocabularies(folder: str) -> tuple[Words, Words]:
     """A byte-level vocabulary, and one that falls back to bytes for what it lacks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

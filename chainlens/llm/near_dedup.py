@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import rolling
-from chainlens.llm.batches import pieces, read, utf8, with_text, word_bounds, written
+from chainlens.llm.batches import offsets, pieces, read, utf8, with_text, word_bounds, written
+from chainlens.llm.repeats import whole_groups
 from chainlens.operators.graph import link_components
 from chainlens.session import ship_package, work_dir
 
@@ -19,8 +20,8 @@ SIMILARITY = 0.8
 #: With 50 bands of 8 coordinates, a pair at similarity 0.8 shares no band once in 10,000 times.
 BANDS = 50
 ROWS = 8
-#: Rounds that link documents to a leader before the remaining pairs are compared.
-STAR_ROUNDS = 2
+#: Members of a band that one task compares with as many others.
+BLOCK = 2000
 #: Ids of one long each that may be broadcast.
 BROADCAST_IDS = 1_000_000
 
@@ -116,6 +117,37 @@ def _similarity(a: Column, b: Column) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
+def _joining(similarity: float):
+    """Links that join different classes of one band, from exact similarities of all its members; never more than it has members."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "shingles"):
+            keys, ids, classes = (table.column(c).to_numpy() for c in ("key", "doc_id", "class"))
+            lists = table.column("shingles").chunk(0)
+            at, flat = offsets(lists), lists.flatten().to_numpy()
+            at, found = at - at[0], []
+            edges = np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)]
+            for a, b in zip(edges[:-1], edges[1:]):
+                group, sizes = classes[a:b].copy(), np.diff(at[a : b + 1])
+                names, element = np.unique(flat[at[a] : at[b]], return_inverse=True)
+                starts = at[a:b] - at[a]
+                for i in range(b - a - 1):
+                    if (group == group[0]).all():
+                        break
+                    has = np.zeros(len(names), np.int32)
+                    own = element[starts[i] : starts[i] + sizes[i]]
+                    has[own] = 1
+                    both = np.add.reduceat(has[element], starts)
+                    near = np.flatnonzero((both >= similarity * (sizes + sizes[i] - both)) & (group != group[i]))
+                    for j in near:
+                        if group[j] != group[i]:
+                            found.append((ids[a + i], ids[a + j]))
+                            group[group == group[j]] = group[i]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(found, np.int64).reshape(-1, 2).T], names=["a", "b"])
+
+    return join
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS, shingle: int = SHINGLE) -> DataFrame:
     """The class of every document: documents linked, directly or through others, by near-equal texts.
 
@@ -123,8 +155,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     runs, weighted by count, is at least ``similarity``. Candidates share a band of
     their DartMinHash signatures and are then compared exactly. Copies are folded
     first, so their number never multiplies pairs. Within a band each document is
-    compared with one leader; only members that stay in different classes after that
-    are compared with each other. Returns doc_id and class_id, the smallest doc_id of the class.
+    compared with one leader; bands whose members stay in different classes after that
+    are compared whole within tasks, which return only links that join classes. Returns doc_id and class_id, the smallest doc_id of the class.
     A text of fewer words is one shingle; NULL, empty and blank texts form one class;
     rows with a NULL doc_id are classes of their own with a NULL id. Other columns are ignored.
     """
@@ -172,23 +204,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
         one, two = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
         return pairs.join(one, "a").join(two, "b").where(_similarity(F.col("a_set"), F.col("b_set")) >= similarity).select("a", "b")
 
-    links = None
-    member = in_band.withColumn("class", F.col("doc_id"))
-    for i in range(STAR_ROUNDS):
-        # the leader a document shares most bands with is the likeliest to be similar
-        lead = member.groupBy("band").agg(F.min(F.struct(F.xxhash64("class", F.lit(i)), "class", "doc_id")).alias("lead"), F.min("class").alias("lo"), F.max("class").alias("hi"))
-        meets = member.join(lead.where("lo < hi").select("band", "lead"), "band").where(F.col("class") != F.col("lead.class"))
-        meets = meets.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).agg(F.count("*").alias("n"))
-        best = meets.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
-        found = linked(best)
-        links = written(found if links is None else links.unionByName(found), f"{folder}/links-{i}")
-        roots = link_components(links).withColumnsRenamed({"a": "doc_id", "b": "root"})
-        member = in_band.join(roots, "doc_id", "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("class"))
-    apart = member.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("band")
-    rest = written(member.join(apart, "band"), f"{folder}/apart")
-    other = rest.select("band", F.col("doc_id").alias("b"), F.col("class").alias("other"))
-    pairs = rest.withColumnRenamed("doc_id", "a").join(other, "band").where("class < other").select("a", "b").distinct()
-    links = written(links.unionByName(linked(pairs)), f"{folder}/links")
+    # the leader a document shares most bands with is the likeliest to be similar
+    lead = in_band.groupBy("band").agg(F.min("doc_id").alias("b"))
+    meets = in_band.join(lead, "band").where("doc_id != b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
+    links = written(linked(meets.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")), f"{folder}/leaders")
+    roots = link_components(links).withColumnsRenamed({"a": "doc_id", "b": "root"})
+    member = in_band.join(roots, "doc_id", "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("class"))
+    apart = member.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("lo < hi")
+    # a large band is cut into blocks, and every two blocks meet in a task of their own
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    rest = member.join(apart.select("band", "blocks"), "band").withColumn("block", block).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rest = rest.select("doc_id", "class", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("key"))
+    rest = written(rest.join(sets, "doc_id").repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_joining(similarity), "a long, b long"), f"{folder}/members")
+    links = written(links.unionByName(rest).distinct(), f"{folder}/links")
     roots = link_components(links).withColumnsRenamed({"a": "first", "b": "root"})
 
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first")).join(roots, "first", "left")

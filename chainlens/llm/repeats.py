@@ -84,11 +84,11 @@ def repeated_runs(docs: DataFrame, what: Windows) -> DataFrame:
     return runs.join(seen.select("key"), "key")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str = "body") -> Iterator[pa.Table]:
     """Rows sorted by key, regrouped into tables that never split a key."""
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in pieces(batches, "body", BLOCK_BYTES):
+    for batch in pieces(batches, column, BLOCK_BYTES):
         held.append(batch)
         size += batch.nbytes
         if size < BLOCK_BYTES:

@@ -13,6 +13,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ SEQUENCE = 2048
 #: Sequences in a record batch.
 BATCH = 256
 #: Different words whose ids a worker remembers.
-MEMORY = 250_000
+MEMORY = 400_000
+
+
+_MARKS = ".,;:!?"
 
 
 class WordEncoder:
@@ -47,22 +51,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
         self.known: dict[str, bytes | None] = {}
+        self.before: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Adds words to the memory; None stands for those that cannot be encoded on their own."""
+        known, before = self.known, self.before
+        known.update((w, before[w]) for w in words if w in before)
+        words = {w for w in words if w not in known}
+        # marks that follow letters are encoded apart from them, so that fewer words are new
+        ended = {w: stem for w in words if (stem := w.rstrip(_MARKS)) != w and stem[:1] == " " and stem[1:].isalpha()}
+        words = (words - ended.keys()) | {part for w, stem in ended.items() for part in (stem, w[len(stem) :]) if part not in known}
+        # a space must stand between two other characters to split there
+        safe = [w for w in words if w and not w[-1].isspace() and not w[1:2].isspace()]
+        known.update(dict.fromkeys(words))
+        inner = [w for w in safe if w[0] == " "]
+        # many words are encoded as one text; each starts with the only token that starts with a space
+        for encoded, i in zip(self.tokenizer.encode_batch_fast(["".join(inner[i : i + 256]) for i in range(0, len(inner), 256)], add_special_tokens=False), range(0, len(inner), 256)):
+            ids = np.array(encoded.ids, self.type)
+            at, data = [*(np.flatnonzero(self.opens[ids]) * self.type.itemsize).tolist(), None], ids.tobytes()
+            known.update((w, data[a:b]) for w, a, b in zip(inner[i : i + 256], at[:-1], at[1:], strict=True))
+        first = [w for w in safe if w[0] != " "]
+        known.update(zip(first, self._ids(first)))
+        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in ended.items())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``type``."""
         words = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [] for t in texts]
         if len(self.known) > MEMORY:
-            self.known = {}
+            self.known, self.before = {}, self.known
         known = self.known
-        new = list({w for text in words for w in text if w not in known})
-        # a space must stand between two other characters to split there
-        safe = [w for w in new if not w[-1:].isspace() and not w[1:2].isspace() and w != " "]
-        known.update(dict.fromkeys(new))
-        known.update(zip(safe, self._ids(safe)))
+        self._learn({w for text in words for w in text if w not in known})
         out: list[bytes | None] = []
         for text in words:
             try:
@@ -75,6 +99,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, which keeps what it has learnt."""
+    return WordEncoder(path)
+
+
 def _sequences(values: np.ndarray, length: int) -> pa.RecordBatch:
     """A batch of sequences; the last is filled up with zeros that its mask excludes."""
     rows = -(-len(values) // length)
@@ -96,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     docs = with_text(docs.select("doc_id", "text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         end = np.array([end_id], encoder.type).tobytes()
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
