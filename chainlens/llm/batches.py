@@ -47,13 +47,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data else np.zeros(0, np.uint8)), at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about ``size`` bytes of text, or one row."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES, rows: int = 5000) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``size`` bytes of text, or one row, and at most ``rows`` rows."""
     for batch in batches:
         at = offsets(batch.column(column))
         start = 0
         while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(at, at[start] + size, side="right")) - 1)
+            end = max(start + 1, min(start + rows, int(np.searchsorted(at, at[start] + size, side="right")) - 1))
             yield batch.slice(start, end - start)
             start = end
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -23,6 +24,9 @@ MOST_REPEATED = 0.5
 DEVIATIONS = 6.0
 LEAST_BAND = {"chars_per_token": 0.25, "fallback_share": 0.05, "entropy": 0.5}
 
+#: How the byte-level vocabulary splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -47,14 +51,14 @@ class Words:
 @lru_cache(maxsize=1)
 def _vocabularies(folder: str) -> tuple[Words, Words]:
     """A byte-level vocabulary, and one that falls back to bytes for what it lacks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    import tiktoken
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
 
-    level = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    level.encode_special_tokens = True
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    level = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     piece = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    return (Words(lambda new: [e.ids for e in level.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)]),
+    return (Words(lambda new: [level.encode_ordinary(f" {w}") for w in new]),
             Words(lambda new: piece.encode(new, num_threads=1) if new else []))
 
 

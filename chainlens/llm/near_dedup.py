@@ -166,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     docs = with_text(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, rows=400):  # every text, however short, takes thousands of darts
             hashes, count, whole = _shingles(piece.column("text"), shingle)
             element, weight, sizes = _counted(hashes, count)
             signature = dart_signatures(element, weight, sizes, bands * rows).reshape(len(piece), bands, rows)

@@ -30,7 +30,7 @@ SEQUENCE = 2048
 #: Sequences in a record batch.
 BATCH = 256
 #: Different words whose ids a worker remembers.
-MEMORY = 400_000
+MEMORY = 200_000
 
 
 _MARKS = ".,;:!?"

@@ -15,7 +15,7 @@ from chainlens.llm.batches import pieces, read, utf8, with_text
 from chainlens.session import ship_package
 
 #: Labelled documents the model is fitted on, at most.
-SAMPLE = 15_000
+SAMPLE = 8_000
 #: Words that carry a weight, at most: those whose document share differs most between the labels,
 #: by this many standard errors at least, and that stand in this many documents.
 VOCABULARY = 4096
