@@ -53,7 +53,3 @@ def parse_date_text(text: Column | str) -> Column:
 def parsed_day(text: Column | str) -> Column:
     """The calendar day of a text date, NULL unless it parses."""
     return parse_date_text(text).getField("day")
-
-
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")

@@ -69,11 +69,6 @@ def hash_encode_sql(text: Column | str) -> Column:
     return F.when((F.size(toks) > 0) & (length > 0), unit)
 
 
-def has_token(text: Column | str) -> Column:
-    if isinstance(text, str):
-        text = F.col(text)
-    return F.coalesce(F.size(tokens(text)) > 0, F.lit(False))
-
 
 _TOKEN_RE = re.compile(TOKEN_PATTERN)
 _DIGITS: dict[str, np.ndarray] = {}

@@ -16,6 +16,7 @@ best k.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -237,24 +238,21 @@ def _partial_top_k(groups_bc, key: str, vector: str, rating: str | None, kind: s
 def batch_top_k(corpus: DataFrame, key: str, vector: str, probes: DataFrame, probe_key: str,
                 probe_vector_col: str, k: int, kind: str = "euclidean", rating: str | None = None,
                 weight: float = 0.7, scale: float = 5.0) -> DataFrame:
-    """Top-k corpus rows for every probe, in one pass over the corpus.
+    """Top-k corpus rows for every probe.
 
     Returns ``(probe_key, corpus_key, score, rank)``. ``kind`` is a distance
     ('euclidean', 'manhattan', 'cosine'; smallest first) or 'hybrid'
     (cosine similarity blended with ``rating``; largest first). The probes go
     to the executors as a broadcast variable, at most ``MAX_PROBES_PER_PASS``
-    at a time (counted first); larger probe sets are processed in slices.
+    at a time; each such slice of a larger set scans the corpus again.
     """
     ship_package(corpus.sparkSession)
     probes = probes.where(F.col(probe_vector_col).isNotNull()).select(probe_key, probe_vector_col)
-    n_probes = probes.count()
-    slices = max(1, -(-n_probes // MAX_PROBES_PER_PASS))
     cols = [key, vector] + ([rating] if rating else [])
     scan = corpus.select(*cols).where(F.col(vector).isNotNull())
     parts = []
-    for s in range(slices):
-        sl = probes if slices == 1 else probes.where(F.pmod(F.hash(probe_key), F.lit(slices)) == s)
-        rows = bounded_collect(sl, MAX_PROBES_PER_PASS)
+    waiting = probes.toLocalIterator()
+    while rows := list(islice(waiting, MAX_PROBES_PER_PASS)):
         groups = _probe_groups([(int(r[0]), list(r[1])) for r in rows])
         if not groups:
             continue

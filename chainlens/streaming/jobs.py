@@ -181,7 +181,8 @@ def daily_review_counts_stream(spark: SparkSession, landing: str, result_dir: st
     """
     reviews = _stream(spark, "supplier_reviews", landing, max_files).where(
         F.col("supplier_id").isNotNull() & F.col("review_date").isNotNull())
-    reviews = reviews.withColumn("event_ts", F.col("review_date").cast("timestamp"))
+    # the start of the calendar day as if in UTC, so that the session's zone never moves a review
+    reviews = reviews.withColumn("event_ts", F.timestamp_seconds(F.unix_date(F.to_date("review_date")).cast("long") * 86400))
     if lateness:
         reviews = reviews.withWatermark("event_ts", lateness)
     daily = reviews.groupBy(
@@ -190,7 +191,7 @@ def daily_review_counts_stream(spark: SparkSession, landing: str, result_dir: st
         F.sum(F.col("rating").cast("double")).alias("rating_sum"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.select("supplier_id", F.to_date(F.col("w.start")).alias("day"), "reviews", "rated",
+        upd = batch.select("supplier_id", F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).alias("day"), "reviews", "rated",
                            "rating_sum", F.lit(batch_id).cast("bigint").alias("batch_id"))
         upd.write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
 

@@ -53,6 +53,11 @@ def test_co_occurrence_matches_brute_force_with_chunked_groups(spark):
     assert got == want
 
 
+def test_long_chain_is_one_component(spark):
+    df = spark.createDataFrame([(o, o + i) for o in range(300) for i in (0, 1)], "o bigint, i bigint")
+    assert {tuple(r) for r in connected_components(df, df, "o", "i").collect()} == {(i, 0) for i in range(301)}
+
+
 def test_connected_components_match_union_find(spark):
     rows = [(1, 10), (1, 11), (2, 11), (2, 12), (3, 20), (3, 21), (4, 30), (5, 12), (5, 40), (6, None), (None, 50)]
     df = spark.createDataFrame(rows, "o bigint, i bigint")

@@ -201,3 +201,22 @@ def test_backfill_resumes_without_redoing_committed_buckets(spark, scratch):
     assert all(os.path.getmtime(os.path.join(out, "done", d, "_SUCCESS")) == t for d, t in stamps.items())
     assert all(first[i][0] == [1.0, 0.0] and not first[i][1] for i in range(1, 40, 2))
     assert all(first[i][1] and len(first[i][0]) == 64 for i in range(0, 40, 2))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_daily_review_counts_keep_calendar_days(spark, data_dir, scratch, zone):
+    from chainlens.sources import read_table
+    from chainlens.streaming.jobs import daily_review_counts_stream
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        reviews = read_table(spark, os.path.join(data_dir, "sf0.001"), "supplier_reviews")
+        reviews.write.parquet(f"{scratch}/in")
+        got = daily_review_counts_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state", state_partitions=2)
+        want = reviews.where("supplier_id IS NOT NULL AND review_date IS NOT NULL").groupBy(
+            "supplier_id", F.to_date("review_date").alias("day")).agg(F.count("*").alias("reviews"), F.avg(F.col("rating").cast("double")))
+        rounded = lambda df: sorted((r[0], r[1], r[2], None if r[3] is None else round(r[3], 9)) for r in df.collect())
+        assert rounded(got) == rounded(want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -73,3 +73,12 @@ def test_scored_column_null_and_nan_semantics(spark):
     assert e[6] == 1.0
     c = {r.id: r.distance for r in search.scored(df, "v", [0.0, 1.0], "cosine").collect()}
     assert c[1] == 1.0 and c[6] is None and c[3] is None
+
+
+def test_any_number_of_probes(spark):
+    from chainlens.operators.search import batch_top_k
+
+    corpus = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(3)], "id bigint, v array<float>")
+    probes = spark.range(20_000).selectExpr("id AS q", "array(CAST(id % 3 AS float), CAST(0 AS float)) AS pv")
+    found = batch_top_k(corpus, "id", "v", probes, "q", "pv", 1)
+    assert found.count() == 20_000 and found.where("corpus_key != probe_key % 3").count() == 0
