@@ -72,14 +72,16 @@ def hash_encode_sql(text: Column | str) -> Column:
 
 _TOKEN_RE = re.compile(TOKEN_PATTERN)
 _DIGITS: dict[str, np.ndarray] = {}
-_CACHE_LIMIT = 1_000_000
+#: Tokens that a worker remembers, with a byte for each component.
+_CACHE_LIMIT = 200_000
 
 
 def _token_digits(tok: str) -> np.ndarray:
+    """Twice the token's contribution to the sum, which is then a whole number."""
     d = _DIGITS.get(tok)
     if d is None:
         h = hashlib.sha256(tok.encode("utf-8")).hexdigest()
-        d = np.array([int(c, 16) for c in h[:DIMENSION]], dtype=np.float64) - 7.5
+        d = np.array([2 * int(c, 16) - 15 for c in h[:DIMENSION]], dtype=np.int8)
         if len(_DIGITS) < _CACHE_LIMIT:
             _DIGITS[tok] = d
     return d
@@ -94,7 +96,7 @@ def encode_text(text: str | None) -> np.ndarray | None:
         return None
     v = np.zeros(DIMENSION, dtype=np.float64)
     for tok, n in counts.items():
-        v += n * _token_digits(tok)
+        v += n * (_token_digits(tok) * 0.5)
     length = math.sqrt(float(np.dot(v, v)))
     if length == 0:
         return None

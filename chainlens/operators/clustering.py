@@ -59,6 +59,7 @@ def _labels(key: str, vector: str, centres: np.ndarray, dim: int):
 def kmeans(points: DataFrame, key: str, vector: str, initial: np.ndarray, max_rounds: int = 100) -> DataFrame:
     """Cluster of every point (``key``, ``cluster``) after Lloyd's iterations from ``initial``.
 
+    Assigning all points is a round; after ``max_rounds`` the last assignment stands.
     ``points`` must hold non-NULL vectors of one length, as ``array<double>``.
     A centre left without points keeps its position.
     """
@@ -66,7 +67,7 @@ def kmeans(points: DataFrame, key: str, vector: str, initial: np.ndarray, max_ro
     centres = np.array(initial, dtype=np.float64)
     dim = centres.shape[1]
     pts = points.select(key, vector).persist()
-    for _ in range(max_rounds):
+    for _ in range(max_rounds - 1):
         rows = pts.select(vector).mapInArrow(_partials(vector, centres, dim),
                                              "cluster int, n bigint, s array<double>").collect()
         sums = np.zeros_like(centres)

@@ -8,7 +8,7 @@ produces the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -93,16 +93,11 @@ def validity_intervals(changes: DataFrame, key: str, at: str, tie: str) -> DataF
     """Each change with ``valid_from``/``valid_to`` and ``is_current`` within its key.
 
     Changes are ordered by ``at`` then ``tie``; late-arriving rows are placed by
-    their timestamp, not by file order. The successor is found over a global
-    range-partitioned sort, so a key with a very large share of the changes
-    is spread over many tasks rather than held in one window partition.
+    their timestamp, not by file order.
     """
-    from chainlens.operators.ordering import with_next
-
-    packed = changes.withColumn("__at_tie", F.struct(F.col(at).alias("at"), F.col(tie).alias("tie")))
-    nxt = with_next(packed, key, [at, tie], "__at_tie", "__next")
-    return (nxt.withColumn("valid_from", F.col(at)).withColumn("valid_to", F.col("__next.at"))
-            .withColumn("is_current", F.col("__next").isNull()).drop("__at_tie", "__next"))
+    w = Window.partitionBy(key).orderBy(at, tie)
+    return (changes.withColumn("valid_from", F.col(at)).withColumn("valid_to", F.lead(at).over(w))
+            .withColumn("is_current", F.lead(F.lit(True)).over(w).isNull()))
 
 
 def split_conflicts(df: DataFrame, key: str) -> DataFrame:

@@ -4,10 +4,11 @@ Scoring runs on Arrow batches with NumPy (``mapInArrow``): at scale this is
 several times faster per row than Spark's interpreted array lambdas, which stay
 available as column expressions in ``chainlens.functions.vectors``.
 
-Single-probe searches keep each batch's own top k rows (with their columns)
-and merge them with ``orderBy(...).limit(k)``, which Spark plans as a
+Single-probe searches score only key, vector and rating, keep each batch's own
+top k and merge them with ``orderBy(...).limit(k)``, which Spark plans as a
 per-partition top-k followed by a merge of k rows per partition
-(``TakeOrderedAndProject``), never a global sort. Multi-probe searches score
+(``TakeOrderedAndProject``), never a global sort. The other columns are read
+for the winning keys alone. Multi-probe searches score
 each batch against the probe matrix and keep a partial top-k per probe, so no
 row per (probe, corpus) pair is ever materialised; a final window keeps the
 best k.
@@ -30,6 +31,7 @@ from chainlens.operators.broadcast import bounded_collect
 from chainlens.session import ship_package
 
 MAX_PROBES_PER_PASS = 10_000
+RANK = "__rank"
 
 
 def probe_vector(questions: DataFrame, question_id: int, key: str = "question_id",
@@ -81,7 +83,10 @@ def _batch_scores(batch: pa.RecordBatch, vector: str, probe: np.ndarray, kind: s
 
 def _scan(probe: np.ndarray, vector: str, key: str, kind: str, k: int | None, out: str, rating: str | None,
           weight: float, scale: float):
-    """Batch function adding the score column; with ``k``, only each batch's k best defined rows are kept."""
+    """Batch function adding the score column.
+
+    With ``k``, only each batch's k best defined rows are kept, and ``RANK`` tells how they compare.
+    """
     descending = kind == "hybrid"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +100,12 @@ def _scan(probe: np.ndarray, vector: str, key: str, kind: str, k: int | None, ou
             if idx.size == 0:
                 continue
             keys = batch.column(key).to_numpy(zero_copy_only=False)[idx]
-            r = np.round(s[idx], 6)
-            order = idx[np.lexsort((keys, -r if descending else r))[:k]]
-            sel = batch.take(pa.array(order))
-            yield pa.RecordBatch.from_arrays(list(sel.columns) + [pa.array(s[order])],
-                                             names=batch.schema.names + [out])
+            r = np.floor(s[idx] * 1e6 + 0.5)  # the score in millionths, halves up
+            r = -r if descending else r
+            best = np.lexsort((keys, r))[:k]
+            sel = batch.take(pa.array(idx[best]))
+            yield pa.RecordBatch.from_arrays(list(sel.columns) + [pa.array(s[idx[best]]), pa.array(r[best])],
+                                             names=batch.schema.names + [out, RANK])
 
     return run
 
@@ -121,16 +127,20 @@ def top_k_scan(df: DataFrame, vector: str, probe: list[float], k: int, kind: str
                scale: float = 5.0) -> DataFrame:
     """The k best rows of ``df`` against one probe, with their score in ``out``.
 
-    Each Arrow batch keeps its own k best rows; the merge ranks them on the
-    score rounded to 6 places (smallest first, largest for 'hybrid'), ties to
-    the lower key. Rows without a score are never returned.
+    Each Arrow batch keeps its own k best rows; they are ranked on the score
+    rounded to 6 places (smallest first, largest for 'hybrid'), ties to the
+    lower key. Rows without a score are never returned. ``key`` must be unique
+    and not NULL; at most k keys reach the driver, which fetches their rows.
     """
     ship_package(df.sparkSession)
     fn = _scan(np.array(probe, dtype=np.float64), vector, key, kind, k, out, rating, weight, scale)
-    cand = df.mapInArrow(fn, _with_score_schema(df, out))
-    order = V.rounded(F.col(out))
-    order = order.desc() if kind == "hybrid" else order.asc()
-    return cand.orderBy(order, F.col(key).asc()).limit(k)
+
+    def best(rows: DataFrame) -> DataFrame:
+        schema = StructType([*_with_score_schema(rows, out).fields, StructField(RANK, DoubleType(), True)])
+        return rows.where(F.col(vector).isNotNull()).mapInArrow(fn, schema).orderBy(RANK, key).limit(k)
+
+    winners = [r[0] for r in best(df.select(*dict.fromkeys(c for c in (key, vector, rating) if c))).select(key).collect()]
+    return best(df.where(F.col(key).isin(winners))).drop(RANK)
 
 
 def nearest(df: DataFrame, vector: str, probe: list[float] | None, k: int, metric: str, key: str,

@@ -10,8 +10,9 @@ ends at an item.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators.graph import (EdgeTable, PropertyGraph, VertexTable, co_occurrence,
@@ -24,15 +25,27 @@ ORDER_ITEM_CONTAINS_ITEM = "order_item_contains_item"
 MAINTENANCE_LOG_FOR_ITEM = "maintenance_log_for_item"
 
 
-def supply_graph(spark: SparkSession, root: str) -> PropertyGraph:
-    """The property graph over the stored tables, with edges derived from foreign keys."""
+EDGE_LABELS = (ORDER_CONTAINS_ITEM, ORDER_ITEM_CONTAINS_ITEM, MAINTENANCE_LOG_FOR_ITEM)
+
+
+def _order_item_vertices(lines: DataFrame) -> DataFrame:
+    """One row for each order line id; a property on which its rows disagree is NULL."""
+    def common(c: str) -> Column:
+        agreed = (F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c))
+        return F.when(agreed, F.min(c)).alias(c)
+
+    return lines.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id").agg(
+        *(common(c) for c in lines.columns if c != "order_item_id"))
+
+
+def supply_graph(spark: SparkSession, root: str, edge_labels: Sequence[str] = EDGE_LABELS) -> PropertyGraph:
+    """The property graph over the stored tables, with the chosen edges derived from foreign keys."""
     items = read_table(spark, root, "stock_items")
     orders = read_table(spark, root, "purchase_orders")
     lines = read_table(spark, root, "order_lines")
     logs = read_table(spark, root, "maintenance_logs")
     suppliers = read_table(spark, root, "suppliers")
-    line_ids = lines.select("order_item_id").where(F.col("order_item_id").isNotNull()).distinct()
-    item_keys = key_set(items, "item_id")
+    item_keys = key_set(items, "item_id") if edge_labels else None
     g = PropertyGraph()
     g.add_vertices(VertexTable("suppliers", suppliers, "supplier_id",
                                ("supplier_name", "contact_name", "contact_phone", "contact_email", "address",
@@ -40,16 +53,19 @@ def supply_graph(spark: SparkSession, root: str) -> PropertyGraph:
     g.add_vertices(VertexTable("items", items, "item_id",
                                ("item_name", "item_type", "unit_price", "quantity_in_stock", "supplier_id")))
     g.add_vertices(VertexTable("orders", orders, "order_id", tuple(orders.columns[1:])))
-    g.add_vertices(VertexTable("order_items", line_ids, "order_item_id"))
+    g.add_vertices(VertexTable("order_items", _order_item_vertices(lines), "order_item_id",
+                               tuple(c for c in lines.columns if c != "order_item_id")))
     g.add_vertices(VertexTable("maintenance_logs", logs, "log_id",
                                ("item_id", "maintenance_date", "log_text", "technician_id", "next_service_date")))
-    g.add_edges(EdgeTable(ORDER_CONTAINS_ITEM, edges_from(lines, "order_id", "item_id",
-                                                          key_set(orders, "order_id"), item_keys),
-                          "orders", "order_id", "items", "item_id"))
-    g.add_edges(EdgeTable(ORDER_ITEM_CONTAINS_ITEM, edges_from(lines, "order_item_id", "item_id", None, item_keys),
-                          "order_items", "order_item_id", "items", "item_id"))
-    g.add_edges(EdgeTable(MAINTENANCE_LOG_FOR_ITEM, edges_from(logs, "log_id", "item_id", None, item_keys),
-                          "maintenance_logs", "log_id", "items", "item_id"))
+    if ORDER_CONTAINS_ITEM in edge_labels:
+        pairs = edges_from(lines, "order_id", "item_id", key_set(orders, "order_id"), item_keys)
+        g.add_edges(EdgeTable(ORDER_CONTAINS_ITEM, pairs, "orders", "order_id", "items", "item_id"))
+    if ORDER_ITEM_CONTAINS_ITEM in edge_labels:
+        pairs = edges_from(lines, "order_item_id", "item_id", None, item_keys)
+        g.add_edges(EdgeTable(ORDER_ITEM_CONTAINS_ITEM, pairs, "order_items", "order_item_id", "items", "item_id"))
+    if MAINTENANCE_LOG_FOR_ITEM in edge_labels:
+        pairs = edges_from(logs, "log_id", "item_id", None, item_keys)
+        g.add_edges(EdgeTable(MAINTENANCE_LOG_FOR_ITEM, pairs, "maintenance_logs", "log_id", "items", "item_id"))
     return g
 
 
@@ -93,7 +109,7 @@ def item_edge_counts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def maintenance_logs_per_item(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten items with the most maintenance logs, counting log-to-item edges only."""
-    return _incoming_top(supply_graph(spark, root).edge_frame([MAINTENANCE_LOG_FOR_ITEM]), k)
+    return _incoming_top(supply_graph(spark, root, [MAINTENANCE_LOG_FOR_ITEM]).edge_frame(), k)
 
 
 def co_ordered_items(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

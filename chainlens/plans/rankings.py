@@ -37,17 +37,15 @@ def scored_reviews(spark: SparkSession, root: str, phrases: dict[str, str]) -> D
     return C.with_concept_scores(reviews, "transit_delay_category", phrases)
 
 
-def item_names_of(items: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """All non-NULL item names of each listed supplier, sorted in binary order and joined by ', '.
+def with_item_names(items: DataFrame, top: DataFrame) -> DataFrame:
+    """``top`` with all non-NULL item names of each supplier, sorted in binary order and joined by ', '.
 
-    Only the (few) suppliers in ``suppliers`` are listed, so the lists are built
-    after the ranking has cut the candidates down.
+    ``top`` is a ranking already cut to a few suppliers that have items, one row each. It is
+    broadcast to the items and its columns travel along, so that it is computed once.
     """
-    keys = F.broadcast(suppliers.select("supplier_id").distinct())
-    picked = items.select("supplier_id", "item_name").join(keys, "supplier_id", "left_semi")
-    names = picked.groupBy("supplier_id").agg(
+    picked = items.select("supplier_id", "item_name").join(F.broadcast(top), "supplier_id")
+    return picked.groupBy(*top.columns).agg(
         F.expr("listagg(item_name, ', ') WITHIN GROUP (ORDER BY item_name)").alias("item_names"))
-    return suppliers.join(names, "supplier_id", "left")
 
 
 def _top(df: DataFrame, k: int, *order: Column) -> DataFrame:
@@ -88,7 +86,7 @@ def reliable_suppliers_with_items(spark: SparkSession, root: str, k: int = 10) -
     suppliers = read_table(spark, root, "suppliers").select("supplier_id", "supplier_name", "contact_name")
     cand = _reliable_candidates(spark, root).join(suppliers, "supplier_id")
     top = _top(cand, k, _asc(F.col("avg_delay_dist")), F.col("supplier_id"))
-    out = item_names_of(read_table(spark, root, "stock_items"), top)
+    out = with_item_names(read_table(spark, root, "stock_items"), top)
     return out.select("supplier_id", "supplier_name", "contact_name", "avg_stock", "avg_rating",
                       "avg_delay_dist", "item_names")
 
@@ -130,7 +128,7 @@ def heavy_fast_suppliers(spark: SparkSession, root: str, k: int = 10) -> DataFra
     suppliers = read_table(spark, root, "suppliers").select("supplier_id", "supplier_name", "contact_name")
     cand = item_side.join(review_side, "supplier_id").join(suppliers, "supplier_id")
     top = _top(cand, k, _asc(F.col("avg_heavy_dist")), _asc(F.col("avg_delay_dist")), F.col("supplier_id"))
-    out = item_names_of(read_table(spark, root, "stock_items"), top)
+    out = with_item_names(read_table(spark, root, "stock_items"), top)
     return out.select("supplier_id", "supplier_name", "contact_name", "avg_heavy_dist", "avg_delay_dist",
                       "item_names")
 
@@ -145,17 +143,13 @@ def supplier_delay_consistency(spark: SparkSession, root: str, k: int = 10) -> D
     items = read_table(spark, root, "stock_items").where(F.col("supplier_id").isNotNull())
     categories = items.select("supplier_id", "weight_category").distinct()
     review_side = _review_side(spark, root, {"d": C.LOW_DELAY}, [F.avg("d").alias("m")])
-    per_cat = categories.join(review_side, "supplier_id").where(F.col("m").isNotNull())
-    per_sup = per_cat.groupBy("supplier_id").agg(
+    per_sup = categories.join(review_side, "supplier_id").groupBy("supplier_id").agg(
         (F.max("m") - F.min("m")).alias("delay_range"), F.stddev_pop("m").alias("delay_stddev"),
         F.avg("m").alias("overall_avg_delay"))
-    # Suppliers whose categories all have a NULL mean still take part, with NULL statistics.
-    with_nulls = categories.join(review_side, "supplier_id").select("supplier_id").distinct()
-    per_sup = with_nulls.join(per_sup, "supplier_id", "left")
     suppliers = read_table(spark, root, "suppliers").select("supplier_id", "supplier_name")
     cand = per_sup.join(suppliers, "supplier_id")
     top = _top(cand, k, _asc(F.col("delay_range")), _asc(F.col("overall_avg_delay")), F.col("supplier_id"))
-    out = item_names_of(read_table(spark, root, "stock_items"), top)
+    out = with_item_names(read_table(spark, root, "stock_items"), top)
     return out.select("supplier_id", "supplier_name", "item_names", "delay_range", "delay_stddev",
                       "overall_avg_delay")
 

@@ -55,3 +55,21 @@ def test_rankings_do_not_join_items_to_reviews_row_by_row(spark, data_dir):
     # Both sides are aggregated per supplier before they meet.
     first_join = text.index("Join")
     assert text.count("HashAggregate") >= 4 and first_join > 0
+
+
+def test_single_probe_search_scores_only_what_it_needs(spark, data_dir, monkeypatch):
+    scans, frame = [], type(spark.range(1))
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *a, **k: scans.append(df) or run(df, *a, **k))
+    search_queries.hybrid_review_search(spark, f"{data_dir}/sf0.001").collect()
+    assert sorted(scans[0].columns) == ["rating", "review_id", "supply_review_vector"]
+    assert "isnotnull(supply_review_vector" in plan(scans[0]) and "review_text" not in plan(scans[0])
+
+
+@pytest.mark.parametrize("name,items", [("reliable_suppliers_with_items", 2), ("heavy_fast_suppliers", 3),
+                                        ("supplier_delay_consistency", 2)])
+def test_rankings_with_names_are_computed_once(spark, data_dir, name, items):
+    text = plan(getattr(rankings, name)(spark, f"{data_dir}/sf0.001"))
+    scans = re.findall(r"Location: [^\n]*?(\w+)\.parquet", text)
+    # a scan for the ranking, one for labels where they are scored, and one for item names
+    assert [scans.count(t) for t in ("suppliers", "supplier_reviews", "stock_items")] == [1, 2, items]

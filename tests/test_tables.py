@@ -117,19 +117,20 @@ def test_vector_text_round_trip(spark):
     assert all(r.w is None for r in bad.select(V.from_text(F.col("t")).alias("w")).collect())
 
 
-def test_next_row_spans_partitions_for_a_hot_key(spark):
-    from chainlens.operators.ordering import with_next
+def test_key_audit_tells_null_elements_apart(spark):
+    from chainlens.operators import audits
 
-    # Made-up feed: key 7 holds most rows, so it spans several range partitions.
-    rows = [(7, i, i * 10) for i in range(200)] + [(3, 5, 1), (3, 1, 2), (9, 0, 3)]
-    df = spark.createDataFrame(rows, "k bigint, o bigint, v bigint")
-    got = {(r.k, r.o): r.nxt for r in with_next(df, "k", ["o"], "v", "nxt", partitions=6).collect()}
-    want = {}
-    for k in {r[0] for r in rows}:
-        mine = sorted((o, v) for kk, o, v in rows if kk == k)
-        for (o, _), nxt in zip(mine, [v for _, v in mine[1:]] + [None]):
-            want[(k, o)] = nxt
-    assert got == want
+    rows = [(1, [1.0, None]), (1, [None, 1.0]), (1, [1.0]), (2, None), (2, []), (3, [2.0]), (3, [2.0]), (4, None), (None, [1.0])]
+    df = spark.createDataFrame(rows, "k bigint, v array<float>")
+    got = {(r.key_value, r.row_count, r.distinct_rows) for r in audits.key_violations(df, "k", "t").collect()}
+    assert got == {(1, 3, 3), (2, 2, 2), (3, 2, 1), (None, 1, 1)}
+
+
+def test_intervals_follow_time_not_arrival(spark):
+    rows = [(1, 7, 30), (2, 7, 10), (3, 7, 30), (4, 8, 5)]
+    df = spark.createDataFrame(rows, "c bigint, k bigint, at bigint")
+    got = {r.c: (r.valid_from, r.valid_to, r.is_current) for r in maintenance.validity_intervals(df, "k", "at", "c").collect()}
+    assert got == {2: (10, 30, False), 1: (30, 30, False), 3: (30, None, True), 4: (5, None, True)}
 
 
 def test_file_inventory_lists_sizes_and_bytes(spark, scratch):
@@ -139,7 +140,7 @@ def test_file_inventory_lists_sizes_and_bytes(spark, scratch):
     for name, body in (("a.bin", b"abc"), ("b.bin", b"")):
         with open(os.path.join(scratch, name), "wb") as f:
             f.write(body)
-    rows = {r.file_name: r for r in file_inventory(spark, scratch, "*.bin", digest=True, content=True).collect()}
+    rows = {r.file_name: r for r in file_inventory(spark, scratch, digest=True).collect()}
     assert rows["a.bin"].size_bytes == 3 and bytes(rows["a.bin"].content) == b"abc"
     assert rows["a.bin"].sha256 == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
     assert "b.bin" not in rows  # empty files are skipped by the file scan
