@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainlens.operators.graph import (EdgeTable, PropertyGraph, VertexTable, co_occurrence,
                                        connected_components, edges_from, key_set)
@@ -176,3 +178,46 @@ WITH p AS (SELECT DISTINCT order_id, item_id FROM order_lines WHERE order_id IS
 SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders_together
 FROM p a JOIN p b ON a.order_id = b.order_id AND a.item_id < b.item_id
 GROUP BY 1, 2 ORDER BY orders_together DESC, item_a, item_b LIMIT 100"""
+
+
+#: Columns of the vertex tables after label and vertex_key: the vertices' keys and properties.
+VERTEX_COLUMNS = """supplier_id bigint, item_id bigint, order_id bigint, order_item_id bigint, log_id bigint,
+supplier_name string, contact_name string, contact_phone string, contact_email string,
+contract_start_date timestamp_ntz, contract_end_date timestamp_ntz, item_name string, item_type string,
+unit_price decimal(10,2), quantity_in_stock bigint, order_date date, expected_delivery date, actual_delivery string,
+status string, quantity_ordered decimal(20,4), price_per_unit decimal(10,2), maintenance_date date, log_text string,
+technician_id bigint, next_service_date date"""
+
+
+def graph_vertex_tables_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write one vertex table per label (``out_dir/<label>``) with the label's own properties; return all vertices."""
+    wanted = StructType.fromDDL(VERTEX_COLUMNS).fields
+    parts = []
+    for v in supply_graph(spark, root, ()).vertices.values():
+        own = [f.name for f in wanted if f.name in v.df.columns]
+        v.df.select(F.col(v.key).alias("vertex_key"), *own).write.parquet(f"{out_dir}/{v.label}")
+        stored = spark.read.parquet(f"{out_dir}/{v.label}")
+        parts.append(stored.select(F.lit(v.label).alias("label"), "vertex_key", *(
+            (F.col(f.name) if f.name in own else F.lit(None)).cast(f.dataType).alias(f.name) for f in wanted)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def graph_vertex_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every vertex of the supply graph with its properties, NULL where its label has no such property."""
+    return graph_vertex_tables_to(spark, root, work_dir(spark, "graph_vertex_tables"))
+
+
+def _common_sql(c: str) -> str:
+    return f"CASE WHEN count({c}) = count(*) AND min({c}) = max({c}) THEN min({c}) END AS {c}"
+
+
+GRAPH_VERTEX_TABLES_SQL = f"""
+WITH v AS (
+SELECT 'suppliers' AS label, supplier_id AS vertex_key, * FROM suppliers
+UNION ALL BY NAME SELECT 'items' AS label, item_id AS vertex_key, * FROM stock_items
+UNION ALL BY NAME SELECT 'orders' AS label, order_id AS vertex_key, * FROM purchase_orders
+UNION ALL BY NAME SELECT 'order_items' AS label, order_item_id AS vertex_key, order_item_id,
+    {', '.join(_common_sql(c) for c in ('order_id', 'item_id', 'quantity_ordered', 'price_per_unit'))}
+    FROM order_lines GROUP BY order_item_id
+UNION ALL BY NAME SELECT 'maintenance_logs' AS label, log_id AS vertex_key, * FROM maintenance_logs)
+SELECT label, vertex_key, {', '.join(part.split()[0] for part in VERTEX_COLUMNS.replace('(10,2)', '').replace('(20,4)', '').split(','))} FROM v"""
