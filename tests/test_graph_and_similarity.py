@@ -122,3 +122,26 @@ def test_kmeans_matches_plain_lloyd(spark):
     got = {r.k: r.cluster for r in kmeans(df.repartition(3), "k", "v", init).collect()}
     want = _lloyd(pts, init)
     assert [got[i] for i in range(len(pts))] == list(want)
+
+
+def test_clusters_at_the_round_limit_are_the_last_assignment(spark):
+    from chainlens.operators.clustering import kmeans
+
+    points = [0.0, 1.0, 2.0, 3.0, 10.0]
+    df = spark.createDataFrame([(i, [p]) for i, p in enumerate(points)], "k bigint, v array<double>")
+    for rounds in (1, 2, 3, 50):
+        centres = np.array([0.0, 1.0])
+        for _ in range(rounds):
+            label = np.abs(np.array(points)[:, None] - centres).argmin(axis=1)
+            centres = np.array([np.array(points)[label == c].mean() for c in (0, 1)])
+        got = {r.k: r.cluster for r in kmeans(df, "k", "v", np.array([[0.0], [1.0]]), rounds).collect()}
+        assert got == dict(enumerate(label.tolist())), rounds
+
+
+def test_order_line_vertices_carry_agreed_properties(spark, data_dir):
+    from chainlens.plans.graph_queries import ORDER_ITEM_CONTAINS_ITEM, supply_graph
+
+    graph = supply_graph(spark, f"{data_dir}/sf0.001", [ORDER_ITEM_CONTAINS_ITEM])
+    row = graph.match(src_properties=["quantity_ordered", "price_per_unit"]).where("src_quantity_ordered is not null").first()
+    line = spark.read.parquet(f"{data_dir}/sf0.001/order_lines.parquet").where(f"order_item_id = {row.src_key}").first()
+    assert (line.quantity_ordered, line.price_per_unit) == (row.src_quantity_ordered, row.src_price_per_unit)
