@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainlens.llm.batches import pieces, read, with_text
 from chainlens.session import ship_package, work_dir
