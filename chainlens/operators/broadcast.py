@@ -1,6 +1,6 @@
 """Broadcasting only behind a size check.
 
-A side is broadcast when a count proves it small. Otherwise the DataFrame is
+A side is broadcast when its rows and bytes are counted and few. Otherwise the DataFrame is
 returned unhinted, so the planner falls back to a shuffle join (with adaptive
 skew-join splitting).
 """
@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 200_000
+#: Size of a broadcast side written as JSON text, which is larger than the rows in memory for most types.
+MAX_BYTES = 256 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df``.
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``.
 
     The side is persisted first so that the counting job's result is reused by
     the join instead of being recomputed.
     """
     df = df.persist()
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    size = F.octet_length(F.to_json(F.struct("*")))
+    rows, held = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    if rows <= max_rows and held <= max_bytes:
         return F.broadcast(df)
     df.unpersist()
     return df

@@ -1,8 +1,9 @@
 """k-means clustering of vector columns (Lloyd's algorithm) with given initial centres.
 
 Each round ships the k centres to every task, assigns points with NumPy and
-returns one partial sum and count per cluster per partition; only those
-k x partitions rows reach the driver. Points are persisted between rounds.
+returns one partial sum and count per cluster per partition. These are added up
+on the executors, in the order of the partitions so that equal points give equal
+sums, and k rows reach the driver. Points are persisted between rounds.
 Assignments stop changing exactly when the centres stop moving (equal
 assignments give equal means), which is the stopping test.
 """
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +41,25 @@ def _partials(vector: str, centres: np.ndarray, dim: int):
             lab = _assign(mat, centres)
             np.add.at(sums, lab, mat)
             counts += np.bincount(lab, minlength=k)
+        part = np.full(k, TaskContext.get().partitionId(), dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(k, dtype=np.int32)), pa.array(counts),
-             pa.array(list(sums), type=pa.list_(pa.float64()))], names=["cluster", "n", "s"])
+            [pa.array(np.arange(k, dtype=np.int32)), pa.array(part), pa.array(counts),
+             pa.array(list(sums), type=pa.list_(pa.float64()))], names=["cluster", "part", "n", "s"])
     return run
 
 
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the partial sums and counts of each cluster, row by row."""
+    sums, counts = {}, {}
+    for b in batches:
+        for cluster, n, s in zip(b.column("cluster").to_pylist(), b.column("n").to_pylist(), b.column("s")):
+            sums[cluster] = sums.get(cluster, 0.0) + s.values.to_numpy()
+            counts[cluster] = counts.get(cluster, 0) + n
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(sums), pa.int32()), pa.array(list(counts.values()), pa.int64()),
+         pa.array(list(sums.values()), type=pa.list_(pa.float64()))], names=["cluster", "n", "s"])
+
+
 def _labels(key: str, vector: str, centres: np.ndarray, dim: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -68,13 +83,15 @@ def kmeans(points: DataFrame, key: str, vector: str, initial: np.ndarray, max_ro
     dim = centres.shape[1]
     pts = points.select(key, vector).persist()
     for _ in range(max_rounds - 1):
-        rows = pts.select(vector).mapInArrow(_partials(vector, centres, dim),
-                                             "cluster int, n bigint, s array<double>").collect()
+        partial = pts.select(vector).mapInArrow(_partials(vector, centres, dim),
+                                                "cluster int, part int, n bigint, s array<double>")
+        rows = partial.repartition(len(centres), "cluster").sortWithinPartitions("cluster", "part").mapInArrow(
+            _totals, "cluster int, n bigint, s array<double>").collect()
         sums = np.zeros_like(centres)
         counts = np.zeros(len(centres), dtype=np.int64)
-        for r in sorted(rows, key=lambda r: r["cluster"]):
-            sums[r["cluster"]] += np.array(r["s"])
-            counts[r["cluster"]] += r["n"]
+        for r in rows:
+            sums[r["cluster"]] = r["s"]
+            counts[r["cluster"]] = r["n"]
         moved = centres.copy()
         nz = counts > 0
         moved[nz] = sums[nz] / counts[nz][:, None]

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from chainlens.functions.encoder import hash_encode
 from chainlens.operators.maintenance import append_new_keys
-from chainlens.session import ship_package
+from chainlens.session import committed, ship_package
 
 Encoder = Callable[[Column], Column]
 
@@ -38,12 +38,6 @@ def backfill(df: DataFrame, text: str, vector: str, encoder: Encoder = hash_enco
             .drop("__fresh"))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def backfill_restartable(df: DataFrame, key: str, text: str, vector: str, out_dir: str, buckets: int = 8,
                          encoder: Encoder = hash_encode, flag: str = "filled") -> DataFrame:
     """Backfill missing vectors in key buckets, each committed as its own write.
@@ -56,7 +50,7 @@ def backfill_restartable(df: DataFrame, key: str, text: str, vector: str, out_di
     """
     spark = df.sparkSession
     split_dir = os.path.join(out_dir, "split")
-    if not _committed(spark, split_dir):
+    if not committed(spark, split_dir):
         missing = F.col(vector).isNull()
         tagged = df.withColumn("__part", F.when(missing, F.concat(F.lit("todo-"), F.pmod(
             F.xxhash64(F.col(key)), F.lit(buckets)).cast("string"))).otherwise(F.lit("kept")))
@@ -64,7 +58,7 @@ def backfill_restartable(df: DataFrame, key: str, text: str, vector: str, out_di
     split = spark.read.parquet(split_dir)
     for b in range(buckets):
         path = os.path.join(out_dir, "done", f"bucket={b}")
-        if _committed(spark, path):
+        if committed(spark, path):
             continue
         todo = split.where(F.col("__part") == f"todo-{b}").drop("__part")
         backfill(todo, text, vector, encoder, flag).write.mode("overwrite").parquet(path)

@@ -2,20 +2,22 @@
 
 A run writes every result under ``out_dir/runs/<run id>/<query>``; only when
 all have been written is ``out_dir/CURRENT`` replaced with the new run id, so
-readers never see a mix of old and new results.
+readers never see a mix of old and new results. The run id names the state of the
+input files: the same input resumes its run, a changed one starts afresh.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-from concurrent.futures import ThreadPoolExecutor
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.plans import graph_queries, rankings, search_queries
-from chainlens.session import work_dir
+from chainlens.session import committed, input_id, work_dir
 
 STANDARD_QUERIES = {
     "nearest_shipment_report": search_queries.nearest_shipment_report,
@@ -37,29 +39,40 @@ STANDARD_QUERIES = {
 }
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+#: Every table that a standard query reads.
+TABLES_READ = ("suppliers", "stock_items", "warehouses", "supplier_reviews", "shipment_reports", "user_questions",
+               "purchase_orders", "order_lines", "maintenance_logs")
+
+
+def _replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Puts ``text`` at ``path`` in one step: a reader finds the old text or the new one, never none."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex[:8])
-    out = fs.create(tmp, True)
+    target, draft = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex[:8]}"))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = target.getFileSystem(conf).create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    fs.delete(p, False)
-    fs.rename(tmp, p)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    files.rename(files.makeQualified(draft), files.makeQualified(target), how)
 
 
 def publish_rankings_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    run_id = uuid.uuid4().hex[:12]
+    """Publishes under ``out_dir``; a run that was stopped goes on with the queries it had not written."""
+    run_id = input_id(spark, root, TABLES_READ)
     run_dir = os.path.join(out_dir, "runs", run_id)
+
     def write(item):
         name, fn = item
-        fn(spark, root).write.mode("overwrite").parquet(os.path.join(run_dir, name))
+        if not committed(spark, os.path.join(run_dir, name)):
+            fn(spark, root).write.mode("overwrite").parquet(os.path.join(run_dir, name))
 
     # Independent queries: their jobs run side by side; any failure stops the switch below.
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write, STANDARD_QUERIES.items()))
-    _write_text(spark, os.path.join(out_dir, "CURRENT"), run_id)
+    _replace_text(spark, os.path.join(out_dir, "CURRENT"), run_id)
     counts = [spark.read.parquet(os.path.join(run_dir, n)).groupBy().agg(
         F.lit(n).alias("query_name"), F.count(F.lit(1)).alias("result_rows")) for n in STANDARD_QUERIES]
     out = counts[0]
@@ -69,5 +82,9 @@ def publish_rankings_to(spark: SparkSession, root: str, out_dir: str) -> DataFra
 
 
 def publish_rankings(spark: SparkSession, root: str) -> DataFrame:
-    """Run the sixteen standard search, graph and ranking queries, publish them, and report row counts."""
-    return publish_rankings_to(spark, root, work_dir(spark, "publish_rankings"))
+    """Run the sixteen standard search, graph and ranking queries, publish them, and report row counts.
+
+    Results of one input folder always go to the same place, so that a stopped run resumes.
+    """
+    place = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return publish_rankings_to(spark, root, work_dir(spark, "publish_rankings", place))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(app: str = "chainlens", master: str | None = None, partitions: int = 8) -> SparkSession:
@@ -59,6 +61,24 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(checkpoint_root(spark), "chainlens", job, run)
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def input_id(spark: SparkSession, root: str, tables: Iterable[str]) -> str:
+    """Identifies the stored files of some tables: it changes when a file is added, removed or rewritten.
+
+    Only names, sizes and times are read, by Spark, so a table may have any number of files.
+    """
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in sorted(set(tables))]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").alias("mark"))
+    one = marks.agg(F.count("*").alias("n"), F.bit_xor("mark").alias("mark")).first()
+    return f"{one.n}-{(one.mark or 0) & (1 << 64) - 1:016x}"
+
+
 _SHIPPED: set[str] = set()
 
 

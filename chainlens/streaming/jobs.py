@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.encoder import hash_encode
 from chainlens.functions.text import normalize_label
 from chainlens.operators import maintenance
-from chainlens.session import ship_package
+from chainlens.session import committed, ship_package
 from chainlens.sources.tables import TABLES
 
 ITEM_VALUES = ["item_name", "unit_price", "quantity_in_stock", "weight_category"]
@@ -91,7 +91,8 @@ def item_upsert_stream(spark: SparkSession, base_items: DataFrame, landing: str,
     a snapshot (``table_dir/snapshot/v=<id>``). The catalog is the base table
     upserted with the latest change per item over the snapshot and the newer
     batches; because the latest change always wins, a late change never
-    overwrites a newer one, whatever order the batches arrive in.
+    overwrites a newer one, whatever order the batches arrive in. It is stored
+    once for each run that brought changes, as ``table_dir/catalog/v=<last batch id>``.
     """
     changes_dir = os.path.join(table_dir, "changes")
     snapshots = os.path.join(table_dir, "snapshot")
@@ -103,7 +104,20 @@ def item_upsert_stream(spark: SparkSession, base_items: DataFrame, landing: str,
                 os.path.join(snapshots, f"v={batch_id}"))
 
     _run(_stream(spark, "stock_item_changes", landing, max_files).writeStream.foreachBatch(merge), checkpoint)
-    return current_catalog(spark, base_items, table_dir)
+    applied = _batches(spark, changes_dir)
+    if not applied:
+        return base_items
+    catalog = os.path.join(table_dir, "catalog", f"v={applied[-1]}")
+    if not committed(spark, catalog):
+        current_catalog(spark, base_items, table_dir).write.mode("overwrite").parquet(catalog)
+    return spark.read.schema(base_items.schema).parquet(catalog)
+
+
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches stored in ``folder``, ascending."""
+    fs, root = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(int(name[6:]) for name in names if name.startswith("batch="))
 
 
 def current_winners(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
@@ -111,14 +125,9 @@ def current_winners(spark: SparkSession, table_dir: str, upto: int | None = None
     snap = latest_version(spark, os.path.join(table_dir, "snapshot"),
                           before=None if upto is None else upto + 1)
     since = int(snap.rsplit("=", 1)[1]) if snap else -1
-    fs, root = _fs(spark, os.path.join(table_dir, "changes"))
-    parts = []
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("batch=") and since < int(name[6:]) <= (upto if upto is not None else 1 << 62):
-                parts.append(os.path.join(table_dir, "changes", name))
-    frames = [spark.read.parquet(p) for p in parts] + ([spark.read.parquet(snap)] if snap else [])
+    changes = os.path.join(table_dir, "changes")
+    newer = [b for b in _batches(spark, changes) if b > since and (upto is None or b <= upto)]
+    frames = [spark.read.parquet(os.path.join(changes, f"batch={b}")) for b in newer] + ([spark.read.parquet(snap)] if snap else [])
     if not frames:
         return None
     out = frames[0]
@@ -139,19 +148,14 @@ def current_catalog(spark: SparkSession, base_items: DataFrame, table_dir: str)
 # Review statistics
 # ---------------------------------------------------------------------------
 
-def _versioned_result(spark: SparkSession, result_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(result_dir, f"v={batch_id}"))
-    return write
-
-
 def review_stats_stream(spark: SparkSession, landing: str, result_dir: str, checkpoint: str,
                         max_files: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Running per-supplier review count, rated count, mean rating and delay-label mix.
 
     The aggregation state lives in the checkpoint, so a restart resumes the
-    running totals without counting a file twice; each batch writes the
-    complete table as a new version.
+    running totals without counting a file twice. Each batch stores the totals of
+    the suppliers it touched (a replayed batch rewrites its own folder), and a
+    supplier's current totals are those of the latest batch that holds it.
     """
     reviews = _stream(spark, "supplier_reviews", landing, max_files).where(F.col("supplier_id").isNotNull())
     label = normalize_label("transit_delay_category")
@@ -161,10 +165,14 @@ def review_stats_stream(spark: SparkSession, landing: str, result_dir: str, chec
         F.count(F.when(label == "low delay", 1)).alias("low"),
         F.count(F.when(label == "medium delay", 1)).alias("medium"),
         F.count(F.when(label == "high delay", 1)).alias("high"))
-    _run(stats.writeStream.outputMode("complete").foreachBatch(_versioned_result(spark, result_dir)), checkpoint,
-         state_partitions)
-    latest = latest_version(spark, result_dir)
-    out = spark.read.parquet(latest)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            os.path.join(result_dir, f"batch={batch_id}"))
+
+    _run(stats.writeStream.outputMode("update").foreachBatch(store), checkpoint, state_partitions)
+    totals = ["reviews", "rated", "rating_sum", "low", "medium", "high"]
+    out = maintenance.latest_per_key(spark.read.parquet(result_dir), "supplier_id", ["batch_id"], totals)
     return out.select("supplier_id", "reviews", "rated",
                       F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"),
                       "low", "medium", "high")
