@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterable
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +83,7 @@ def input_id(spark: SparkSession, root: str, tables: Iterable[str]) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -92,12 +96,12 @@ def ship_package(spark: SparkSession | None = None) -> None:
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    import zipfile
+    with _SHIPPING:  # jobs may start side by side
+        if spark.sparkContext.applicationId not in _SHIPPED:
+            _ship(spark.sparkContext)
+
 
+def _ship(sc: SparkContext) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="chainlens-pkg-")
     archive = os.path.join(folder, "chainlens.zip")
@@ -108,4 +112,4 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     full = os.path.join(base, f)
                     zf.write(full, os.path.join("chainlens", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
