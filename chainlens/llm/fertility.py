@@ -121,15 +121,15 @@ def judge_quality(docs: DataFrame, vocabularies: str, language: str = "lang") ->
     A document fails the base rules with fewer than 50 words, or if more than half of
     them stand in repeated three-word runs. Otherwise its characters per token, share of
     byte-fallback tokens and token entropy must lie in the band of its language and size
-    class (by powers of two of tokens): median and robust deviation over all documents that
-    pass the base rules. ``vocabularies`` is a folder that all executors have. A NULL or missing
+    class (by powers of two of tokens): median and robust deviation over all different texts that
+    pass the base rules, so that copies of one text do not set the band. ``vocabularies`` is a folder that all executors have. A NULL or missing
     language is a language of its own; NULL texts are empty. Returns doc_id and the measures,
     base_failed and kept, one row for each input row.
     """
     spark = docs.sparkSession
     ship_package(spark)
     kind = F.col(language) if language in docs.columns else F.lit(None)
-    texts = with_text(docs.select("doc_id", F.coalesce(kind.cast("string"), F.lit("")).alias("language"), "text"))
+    texts = with_text(docs.select("doc_id", F.coalesce(kind.cast("string"), F.lit("")).alias("language"), "text")).withColumn("copy", F.xxhash64("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, piece = _vocabularies(vocabularies)
@@ -146,14 +146,15 @@ def judge_quality(docs: DataFrame, vocabularies: str, language: str = "lang") ->
             found["chars_per_token"] = found["word_chars"] / np.maximum(sizes, 1)
             found["fallback_share"] = (bytes_[ends] - bytes_[ends - count]) / np.maximum(count, 1)
             found["entropy"] = _entropy(flat, count)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("language"), pa.array(count), *map(pa.array, found.values())], names=["doc_id", "language", "tokens", *found])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "language", "copy")), pa.array(count), *map(pa.array, found.values())], names=["doc_id", "language", "copy", "tokens", *found])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    measured = written(texts.mapInArrow(measure, f"doc_id {kind}, language string, tokens long, {MEASURED}"), f"{work_dir(spark, 'fertility')}/measures")
+    measured = written(texts.mapInArrow(measure, f"doc_id {kind}, language string, copy long, tokens long, {MEASURED}"), f"{work_dir(spark, 'fertility')}/measures")
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     measured = measured.withColumns({"base_failed": failed, "size": F.floor(F.log2(F.greatest("tokens", F.lit(1))))})
     names = list(LEAST_BAND)
-    middle = measured.where(~F.col("base_failed")).groupBy("language", "size").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_{c}") for c in names))
+    texts = measured.where(~F.col("base_failed")).select("language", "size", "copy", *names).dropDuplicates(["language", "size", "copy"])
+    middle = texts.groupBy("language", "size").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_{c}") for c in names))
     rows = measured.join(middle, ["language", "size"], "left")
     good = ~F.col("base_failed")
     for c in names:

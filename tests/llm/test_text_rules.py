@@ -33,6 +33,16 @@ def test_measures_and_verdicts(documents):
     assert judge_quality(documents(texts[:0]), os.environ["TOKENIZER_DIR"]).count() == 0
 
 
+def test_copies_do_not_set_the_band(documents):
+    rng = random.Random(8)
+    words = ["window water table house green seven river stone paper bread".split(), "information government development university international organization community environment performance understanding".split()]
+    texts = [" ".join(rng.choice(words[rng.random() < i / 40]) for _ in range(140)) for i in range(40)]
+    kept = lambda rows: {r.doc_id for r in judge_quality(documents(rows), os.environ["TOKENIZER_DIR"]).collect() if r.kept}
+    alone = kept(texts)
+    assert len(alone) > 30
+    assert kept(texts + texts[:1] * 200) & set(range(40)) == alone
+
+
 def plain_spans(text):
     """The fixed patterns over the whole text, one after the other."""
     digits = lambda s: re.sub(r"[^0-9]", "", s)
