@@ -21,7 +21,7 @@ MEMORY = 250_000
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 #: Half width of a rejection band in robust standard deviations, and at least this much for each measure.
-DEVIATIONS = 6.0
+DEVIATIONS = 5.0
 LEAST_BAND = {"chars_per_token": 0.25, "fallback_share": 0.05, "entropy": 0.5}
 
 #: How the byte-level vocabulary splits text before it merges bytes.
