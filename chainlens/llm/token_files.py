@@ -40,7 +40,7 @@ class WordEncoder:
 
     Byte-level pre-tokenization starts a new piece at every single space, so such
     words can be encoded on their own. Texts with other runs of white space around
-    spaces are encoded whole.
+    spaces, or with the string of an added token such as an end mark, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -48,7 +48,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # words of different texts must not form an added token when they are encoded as one text
+        self.together = 1 if any(token.strip() and " " in token[1:] for token in self.added) else 256
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -71,17 +73,18 @@ class WordEncoder:
         known.update(dict.fromkeys(words))
         inner = [w for w in safe if w[0] == " "]
         # many words are encoded as one text; each starts with the only token that starts with a space
-        for encoded, i in zip(self.tokenizer.encode_batch_fast(["".join(inner[i : i + 256]) for i in range(0, len(inner), 256)], add_special_tokens=False), range(0, len(inner), 256)):
+        groups = [inner[i : i + self.together] for i in range(0, len(inner), self.together)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(["".join(group) for group in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, self.type)
             at, data = [*(np.flatnonzero(self.opens[ids]) * self.type.itemsize).tolist(), None], ids.tobytes()
-            known.update((w, data[a:b]) for w, a, b in zip(inner[i : i + 256], at[:-1], at[1:], strict=True))
+            known.update((w, data[a:b]) for w, a, b in zip(group, at[:-1], at[1:], strict=True))
         first = [w for w in safe if w[0] != " "]
         known.update(zip(first, self._ids(first)))
         known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in ended.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``type``."""
-        words = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [] for t in texts]
+        words = [[] if "\0" in t or any(token in t for token in self.added) else t.replace(" ", "\0 ").split("\0") for t in texts]
         if len(self.known) > MEMORY:
             self.known, self.before = {}, self.known
         known = self.known

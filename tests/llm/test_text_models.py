@@ -94,9 +94,7 @@ def tokenizer():
 def direct(path, texts):
     from tokenizers import Tokenizer
 
-    plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    return [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    return [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
 
 
 ODD_TEXTS = ["", " ", "a  b", " a b ", "a\n b c", "a \nb", "\n\n x  y\t z", "don't we'll  go", "é 12 345,6 <|endoftext|> \x00 z", "a  b", "a  b", "tail ", "x" * 5000, "one two three", "12 34 "]
@@ -109,6 +107,19 @@ def test_words_encode_like_whole_texts(tokenizer):
     assert [np.frombuffer(x, encoder.type).tolist() for x in encoder.encode(texts)] == direct(tokenizer, texts)
 
 
+def test_added_tokens_keep_their_ids(tokenizer, tmp_path):
+    from tokenizers import Tokenizer
+
+    more = Tokenizer.from_file(tokenizer)
+    more.add_tokens(["two three"])
+    more.save(str(tmp_path / "more.json"))
+    texts = ["one<|endoftext|>two", "one two", "a three b", "one two three", "<|endoftext|>"]  # made-up texts with end marks
+    for path in (tokenizer, str(tmp_path / "more.json")):
+        encoder = token_files.WordEncoder(path)
+        got = [np.frombuffer(x, encoder.type).tolist() for x in encoder.encode(texts)]
+        assert got == direct(path, texts) and got[-1] == [50256]
+
+
 def test_token_files_round_trip(documents, spark, tokenizer, tmp_path):
     rng = random.Random(7)
     rows = [(i * 3 - 50, t) for i, t in enumerate([*ODD_TEXTS, None, *(made_words(rng, rng.choice([1, 40, 900])) for _ in range(200))])]
