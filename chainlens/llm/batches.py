@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 #: Bytes of text handled at once; a longer single text is still handled whole.
 PIECE_BYTES = 2 << 20
 
+#: Rows that a sample has room for in each group.
+LEAST_ROWS = 20
+
 #: White space that separates words, as byte codes.
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -27,6 +30,24 @@ def written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def spread_sample(rows: DataFrame, group: str, sample: int) -> DataFrame:
+    """About ``sample`` of ``rows``, spread over the values of ``group`` so that rare ones keep all their rows.
+
+    A hash of doc_id chooses, and every value has room for ``LEAST_ROWS`` rows. The column
+    ``weight`` tells how many rows of its group a chosen row stands for. Rows without doc_id or group are left out.
+    """
+    rows = rows.where(F.col("doc_id").isNotNull() & F.col(group).isNotNull())
+    sizes = sorted(((r["n"], r[group]) for r in rows.groupBy(group).agg(F.count("*").alias("n")).collect()))
+    left, weights = sample, []
+    for i, (n, value) in enumerate(sizes):
+        take = min(n, max(LEAST_ROWS, left // (len(sizes) - i)))
+        left -= take
+        weights.append((value, n / take))
+    table = rows.sparkSession.createDataFrame(weights, f"`{group}` string, weight double")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    return rows.join(F.broadcast(table), group).where(chance * F.col("weight") < 1)
+
+
 def with_text(df: DataFrame, column: str = "text") -> DataFrame:
     """``df`` with NULL texts read as empty."""
     return df.withColumn(column, F.coalesce(F.col(column), F.lit("")))

@@ -9,10 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm.batches import read, written
+from chainlens.llm.batches import read, spread_sample, written
 from chainlens.session import work_dir
 
-#: Labelled documents that train the classifier, at most.
+#: Labelled documents that train the classifier, about.
 SAMPLE = 20_000
 #: Words are counted by this many hash values.
 BUCKETS = 1 << 20
@@ -39,24 +39,31 @@ def _bucket(word: str) -> Column:
 def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, dict[str, float]]:
     """Log-likelihood ratios of telling words in each domain against all others, and the domains' priors.
 
-    ``labelled`` has text and domain. The table has a row for each word bucket that tells
-    any domain apart, ``BUCKETS`` at most.
+    ``labelled`` has text and domain, and may have weight: how many documents of its domain
+    each row stands for, the same for all of a domain. A word's share in a domain is smoothed
+    towards its share in all, so that few labels tell little. The table has a row for each
+    word bucket that tells any domain apart, ``BUCKETS`` at most.
     """
     known = labelled.where(F.col("domain").isin(domains))
-    sizes = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
-    total = sum(sizes.values())
+    weight = F.max("weight") if "weight" in labelled.columns else F.lit(1.0)
+    found = {r.domain: (r.n, r.weight) for r in known.groupBy("domain").agg(F.count("*").alias("n"), weight.alias("weight")).collect()}
+    sizes, weights_of = ({d: found.get(d, (0, 1.0))[k] for d in domains} for k in (0, 1))
+    full = {d: sizes[d] * weights_of[d] for d in domains}
+    total = sum(full.values())
     seen = known.select("domain", F.explode(F.array_distinct(_words())).alias("w")).select("domain", _bucket("w"))
     counts = seen.groupBy("word").agg(F.count("*").alias("all"), *(F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)))
+    everywhere = reduce(lambda a, b: a + b, (F.col(f"n{i}") * weights_of[d] for i, d in enumerate(domains)))
+    share = everywhere / max(total, 1)
     tells, weights = [], []
     for i, d in enumerate(domains):
-        n, rest = sizes.get(d, 0), total - sizes.get(d, 0)
-        inside, outside = (F.col(f"n{i}") + 0.5) / (n + 1), (F.col("all") - F.col(f"n{i}") + 0.5) / (rest + 1)
-        share = F.col("all") / max(total, 1)
+        n, rest = sizes[d], sum(sizes.values()) - sizes[d]
+        inside = (F.col(f"n{i}") + share) / (n + 1)
+        outside = (everywhere - F.col(f"n{i}") * weights_of[d] + share) / (total - full[d] + 1)
         error = F.sqrt(share * (1 - share) * (1 / (n + 1) + 1 / (rest + 1)) + 1e-12)
         tells.append((F.abs(inside - outside) > ERRORS * error) & (F.col("all") >= 5))
         weights.append(F.when(tells[-1], F.log(inside / outside)).otherwise(0.0))
     model = counts.where(reduce(lambda a, b: a | b, tells)).select("word", *(w.alias(f"w{i}") for i, w in enumerate(weights)))
-    return model, {d: (sizes.get(d, 0) + 1) / (total + len(domains)) for d in domains}
+    return model, {d: (full[d] + 1) / (total + len(domains)) for d in domains}
 
 
 def domain_posteriors(docs: DataFrame, model: DataFrame, priors: Mapping[str, float]) -> DataFrame:
@@ -114,10 +121,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, floa
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Texts with the domain that their labels define, for at most ``sample`` labels chosen by a hash of doc_id."""
+    """Texts with the domain that their labels define and its weight, for about ``sample`` labels; rare domains keep all of theirs."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    chosen = labels.select("doc_id", domain.alias("domain")).where("domain is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain")
+    chosen = spread_sample(labels.select("doc_id", domain.alias("domain")), "domain", sample)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain", "weight")
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:

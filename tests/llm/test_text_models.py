@@ -9,7 +9,7 @@ import pytest
 
 from chainlens.llm import token_files
 from chainlens.llm.decontamination import contained_items
-from chainlens.llm.mixing import mixing_rates
+from chainlens.llm.mixing import labelled_domains, mixing_rates
 from chainlens.llm.toxicity import fit_sentence_model, score_toxicity
 
 
@@ -86,6 +86,19 @@ def test_rates_reach_target_shares(documents, spark):
     assert mixing_rates(docs.limit(0), labelled, {"warm": 1.0}).count() == 0
 
 
+def test_rare_domains_neither_take_over_nor_vanish(documents, spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(6000)}" for _ in range(20)) + (" red" if i % 3 else " blue") for i in range(3000)]
+    labelled = spark.createDataFrame([(t, "warm" if i % 3 else "cold") for i, t in enumerate(texts)], "text string, domain string")
+    rates = mixing_rates(documents(texts), labelled, {"warm": 0.5, "cold": 0.4, "none": 0.1}).toPandas()
+    assert (rates.none * rates.tokens).sum() < 0.01 * rates.tokens.sum()
+
+    labels = spark.createDataFrame([(i, int(i > 2), 0) for i in range(3000)], "doc_id long, quality int, toxic int")
+    drawn = labelled_domains(documents(texts), labels, 300).toPandas()
+    assert (drawn.domain == "poor").sum() == 3 and 200 < len(drawn) < 400
+    assert set(drawn.weight[drawn.domain == "poor"]) == {1.0} and drawn.weight.sum() == pytest.approx(3000, rel=0.3)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
