@@ -58,8 +58,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, group_slices:
     """Documents without the bytes that lie in a ``length``-byte string that also starts elsewhere.
 
     Suffixes that can repeat are range-partitioned by their leading token at
-    sampled splitters, each bucket sorts its own by multikey quicksort, and keys
-    with more text than a bucket should hold are compared across buckets. Texts are
+    sampled splitters, and each bucket sorts its own by multikey quicksort. Keys with more
+    than ``group_slices`` different slices are not sorted: a hash aggregation over all their
+    windows finds the same repeats. Texts are
     UTF-8 bytes; matches stay within one document, may overlap, and are judged on the
     input. Returns doc_id, kept (binary), n_bytes, n_removed and n_spans. A NULL text
     counts as empty; repeated rows are documents of their own; a NULL doc_id stays NULL.
