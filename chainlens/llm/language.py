@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm.batches import pieces, read, utf8, with_text, written
+from chainlens.llm.batches import pieces, read, spread_sample, utf8, with_text, written
 from chainlens.session import ship_package, work_dir
 
-#: Texts of known language that train the text model, at most.
+#: Texts of known language that train the text model, about.
 SAMPLE = 10_000
 #: Byte trigrams are counted by this many hash values.
 BUCKETS = 1 << 16
@@ -44,8 +44,8 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of every trigram bucket in each, from at most ``sample`` rows (doc_id, text, lang)."""
-    chosen = texts.where("lang is not null").select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(sample)
+    """Languages and the log-probability of every trigram bucket in each, from about ``sample`` rows (doc_id, text, lang) spread over all languages."""
+    chosen = spread_sample(texts.select("doc_id", "lang"), "lang", sample)
     known = with_text(texts.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from collections import Counter
 
 from chainlens.llm import personal_data as pii
 from chainlens.llm.fertility import judge_quality
-from chainlens.llm.language import page_languages
+from chainlens.llm.language import page_languages, text_model
 
 
 def brute_measures(text):
@@ -90,3 +90,8 @@ def test_page_languages(documents, spark):
     assert (got[200].lang, got[201].lang, got[203].lang, got[203].declared) == ("de", "en", "en", "de")
     none = page_languages(spark.createDataFrame(pages[:3], "page_id long, url string, html string"), docs.limit(0)).collect()
     assert [r.lang for r in none] == [None] * 3
+
+
+def test_rare_languages_are_candidates(spark):
+    docs = spark.createDataFrame([(i, "nyumba na maji" if i == 7 else "the house and water", "sw" if i == 7 else "en") for i in range(2000)], "doc_id long, text string, lang string")
+    assert text_model(docs, 50)[0] == ["en", "sw"]
