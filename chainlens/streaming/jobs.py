@@ -285,3 +285,35 @@ def order_status_stream(spark: SparkSession, orders: DataFrame, landing: str, re
     moved = spark.read.schema("status string, orders bigint, batch bigint").parquet(result_dir).select("status", "orders")
     counts = start.groupBy(F.col("old").alias("status")).agg(F.count(F.lit(1)).alias("orders")).unionByName(moved)
     return counts.groupBy("status").agg(F.sum("orders").alias("orders")).where("orders != 0")
+
+
+# ---------------------------------------------------------------------------
+# Shipments and their first report
+# ---------------------------------------------------------------------------
+
+def shipment_follow_up_stream(spark: SparkSession, shipments: str, reports: str, result_dir: str, checkpoint: str,
+                              max_files: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Every shipment that has landed with its first report since dispatch, and after how many days that was filed.
+
+    Both tables arrive as streams, in any order. The state keeps, for each shipment, its row and the times of
+    its reports: one that comes years late still counts, so nothing expires. Each batch stores the
+    shipments that it changed (a replayed batch rewrites its own folder); one without a report appears as
+    soon as it arrives, and again when its first report is known or an earlier one turns up.
+    """
+    sent = _stream(spark, "shipments", shipments, max_files).where("shipment_id is not null").select(
+        "shipment_id", F.struct("warehouse_id", "shipment_date").alias("shipment"))
+    filed = _stream(spark, "shipment_reports", reports, max_files).where("shipment_id is not null and report_date is not null").select(
+        "shipment_id", F.struct("report_date", "report_id").alias("report"))
+    known = sent.unionByName(filed, allowMissingColumns=True).groupBy("shipment_id").agg(
+        F.max("shipment").alias("shipment"), F.collect_set("report").alias("reports"))
+    since = F.filter("reports", lambda r: F.to_date(r["report_date"]) >= F.col("shipment.shipment_date"))
+    rows = known.where("shipment is not null").select("shipment_id", "shipment.*", F.array_min(since).alias("first"))
+    rows = rows.select("shipment_id", "warehouse_id", "shipment_date", F.col("first.report_id").alias("first_report_id"),
+                       F.datediff(F.to_date("first.report_date"), "shipment_date").alias("lag_days"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
+
+    _run(rows.writeStream.outputMode("update").foreachBatch(store), checkpoint, state_partitions)
+    values = [c for c in rows.columns if c != "shipment_id"]
+    return maintenance.latest_per_key(spark.read.parquet(result_dir), "shipment_id", ["batch_id"], values).select(rows.columns)

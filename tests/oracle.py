@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = ["suppliers", "stock_items", "stock_item_changes", "warehouses", "stock_levels", "purchase_orders",
                "order_lines", "shipments", "shipment_reports", "supplier_reviews", "maintenance_logs",
-               "user_questions", "portal_reviews"]
+               "user_questions", "portal_reviews", "order_status_changes"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
