@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,11 @@ SAMPLE = 20_000
 BUCKETS = 1 << 20
 #: A word speaks for a domain if its share of documents there differs from the rest by so many standard errors.
 ERRORS = 6.0
+#: Steps after which a fit gives up, and how near to its target each domain must come, as a share of all tokens.
 STEPS = 60
 TOLERANCE = 1e-4
+#: A domain below this share of the tokens cannot be raised to a target.
+LEAST_MASS = 1e-3
 
 #: Domains that the labels define, and their shares of the tokens after mixing.
 SHARES = {"good": 0.85, "poor": 0.10, "toxic": 0.05}
@@ -32,8 +36,8 @@ def _words() -> Column:
     return F.split(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
 
 
-def _bucket(word: str) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int").alias("word")
+def _bucket_of(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
 def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, dict[str, float]]:
@@ -50,7 +54,7 @@ def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, di
     sizes, weights_of = ({d: found.get(d, (0, 1.0))[k] for d in domains} for k in (0, 1))
     full = {d: sizes[d] * weights_of[d] for d in domains}
     total = sum(full.values())
-    seen = known.select("domain", F.explode(F.array_distinct(_words())).alias("w")).select("domain", _bucket("w"))
+    seen = known.select("domain", F.explode(F.array_distinct(_words())).alias("w")).select("domain", _bucket_of(F.col("w")).alias("word"))
     counts = seen.groupBy("word").agg(F.count("*").alias("all"), *(F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)))
     everywhere = reduce(lambda a, b: a + b, (F.col(f"n{i}") * weights_of[d] for i, d in enumerate(domains)))
     share = everywhere / max(total, 1)
@@ -67,57 +71,90 @@ def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, di
 
 
 def domain_posteriors(docs: DataFrame, model: DataFrame, priors: Mapping[str, float]) -> DataFrame:
-    """doc_id, tokens (words) and the probability of each domain, one row for each doc_id."""
+    """doc_id, tokens (words) and the probability of each domain, one row for each doc_id; several rows of one id count by their mean.
+
+    The words of a document meet the model where they lie and are summed there, so that about one row for each is shuffled.
+    """
     domains = list(priors)
-    words = docs.where("doc_id is not null").select("doc_id", F.explode(_words()).alias("w")).select("doc_id", (F.col("w") != "").cast("int").alias("one"), _bucket("w"))
-    # words that tell nothing only count as tokens, together
-    told = words.join(F.broadcast(model), "word", "left").select("doc_id", "one", F.when(F.col("w0").isNotNull(), F.col("word")).alias("word"), *(f"w{i}" for i in range(len(domains))))
-    told = told.groupBy("doc_id", "word").agg(F.sum("one").alias("one"), *(F.max(f"w{i}").alias(f"w{i}") for i in range(len(domains))))
-    told = told.groupBy("doc_id").agg(F.sum("one").alias("tokens"), *(F.sum(f"w{i}").alias(f"s{i}") for i in range(len(domains))))
-    scores = [F.coalesce(F.col(f"s{i}"), F.lit(0.0)) + math.log(priors[d]) for i, d in enumerate(domains)]
+    found = docs.where("doc_id is not null").select("doc_id", _words().alias("w"))
+    # an empty text has one empty word
+    words = found.select("doc_id", F.when(F.col("w")[0] != "", F.size("w")).otherwise(0).alias("tokens"), F.posexplode(F.array_distinct(F.transform("w", _bucket_of))).alias("at", "word"))
+    told = words.join(F.broadcast(model), "word", "left").groupBy("doc_id").agg(
+        F.count(F.when(F.col("at") == 0, 1)).alias("rows"), F.sum(F.when(F.col("at") == 0, F.col("tokens"))).alias("tokens"),
+        *(F.sum(f"w{i}").alias(f"s{i}") for i in range(len(domains))))
+    scores = [F.coalesce(F.col(f"s{i}"), F.lit(0.0)) / F.col("rows") + math.log(priors[d]) for i, d in enumerate(domains)]
     top = F.greatest(*scores) if len(scores) > 1 else scores[0]
     powers = told.select("doc_id", "tokens", *(F.exp(s - top).alias(d) for s, d in zip(scores, domains)))
     whole = reduce(lambda a, b: a + b, (F.col(d) for d in domains))
     return powers.select("doc_id", "tokens", *((F.col(d) / whole).alias(d) for d in domains))
 
 
+def _total(parts: list[Column]) -> Column:
+    return reduce(lambda a, b: a + b, parts)
+
+
+def _fit(table: DataFrame, domains: list[str], target: list[float], least: float) -> Column | None:
+    """The rate, as an expression over the posteriors, that brings domain totals to ``target``, or None if it is not found.
+
+    Gradient steps add up and are projected together: a document's rate is 1 less the slope of
+    its domains, but at least ``least``. Each step is scaled by how much the totals respond to it, and halved as
+    long as it leads further away. Every step is one aggregation to a few sums.
+    """
+    size, n = sum(target), len(domains)
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
+    slope, step, best = np.zeros(n), np.zeros(n), np.inf
+    for _ in range(STEPS):
+        free = 1 - _total([F.col(d) * float(x) for d, x in zip(domains, slope + step)])
+        rate = F.greatest(F.lit(float(least)), free)
+        row = table.agg(*(F.sum(F.col("tokens") * F.col(d) * rate) for d in domains),
+                        *(F.sum(F.when(free >= least, F.col("tokens") * F.col(domains[i]) * F.col(domains[j])).otherwise(0.0)) for i, j in pairs)).first()
+        off = np.array(row[:n], float) - target
+        if np.abs(off).max() <= TOLERANCE * size:
+            return rate
+        if np.abs(off).max() < best:
+            slope, best = slope + step, np.abs(off).max()
+            response = np.zeros((n, n))
+            for (i, j), x in zip(pairs, row[n:]):
+                response[i, j] = response[j, i] = x
+            step = np.linalg.lstsq(response + 1e-9 * size * np.eye(n), off, rcond=None)[0]
+        else:
+            step = step / 2
+    return None
+
+
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], least: float = 0.0) -> DataFrame:
     """How often to use each document so that every domain gets its share of the tokens.
 
     ``labelled`` (text, domain) trains a classifier; its posteriors spread each document
     over the domains. Starting from using every document once, projected-gradient
     least squares moves the rates, never below ``least``, until expected domain totals
-    match their targets: the present total split by ``shares``, or the smallest larger
-    total that needs no rate below ``least``. Only one total for each domain reaches the driver.
+    match their targets: the present total split by ``shares``, or with ``least`` the first of ever larger
+    totals that allows them. Only a few sums for each domain reach the driver. Raises ValueError if the targets cannot be met.
 
     Returns doc_id, tokens, a posterior for each domain, and rate. Rows with one doc_id count
     as one document; rows without doc_id are left out; texts without words get the priors and
-    carry no tokens. Domains without labelled documents keep next to no mass. Other columns are ignored.
+    carry no tokens. Domains without labelled documents keep next to no mass, and a domain with less than
+    ``LEAST_MASS`` of all tokens is left out of the targets. Other columns are ignored.
     """
     domains = list(shares)
     folder = work_dir(docs.sparkSession, "mixing")
     model, priors = domain_model(labelled, domains)
     table = written(domain_posteriors(docs, written(model, f"{folder}/model"), priors), f"{folder}/posteriors")
-
-    def totals(rate: Column) -> list[float]:
-        row = table.agg(*(F.sum(F.col("tokens") * F.col(d) * rate) for d in domains)).first()
-        return [float(x or 0) for x in row]
-
-    now = totals(F.lit(1.0))
-    size = sum(now)
+    now = {d: float(x or 0) for d, x in zip(domains, table.agg(*(F.sum(F.col("tokens") * F.col(d)) for d in domains)).first())}
+    size = sum(now.values())
+    held = [d for d in domains if now[d] > LEAST_MASS * size]
+    if not held:
+        return table.withColumn("rate", F.lit(1.0))
+    wanted = {d: shares[d] / sum(shares[x] for x in held) for d in held}
+    size = sum(now[d] for d in held)
     if least > 0:
-        size = max([size, *(least * have / shares[d] for d, have in zip(domains, now) if shares[d] > 0)])
-    target = [size * shares[d] / sum(shares.values()) for d in domains]
-    rate, have = F.lit(1.0), now
-    for _ in range(STEPS):
-        off = [(h - t) / max(n, 1.0) for h, t, n in zip(have, target, now)]
-        if max((abs(h - t) for h, t in zip(have, target)), default=0) <= TOLERANCE * max(size, 1.0):
-            break
-        # tokens scale out of the gradient, and each domain is measured by its present size
-        slope = reduce(lambda a, b: a + b, (F.col(d) * o for d, o in zip(domains, off)))
-        rate = F.greatest(F.lit(float(least)), rate - slope)
-        have = totals(rate)
-    return table.withColumn("rate", rate)
+        size = max([size, *(least * now[d] / wanted[d] for d in held if wanted[d] > 0)])
+    # documents lean towards several domains, so that no rate below ``least`` may need a larger total
+    for growth in (1.0, 1.02, 1.1, 1.5, 3.0) if least > 0 else (1.0,):
+        rate = _fit(table, held, [growth * size * wanted[d] for d in held], least)
+        if rate is not None:
+            return table.withColumn("rate", rate)
+    raise ValueError(f"no rates of at least {least} give the shares {dict(shares)}; the documents hold {now}")
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -140,6 +177,7 @@ def repeat_to_shares(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """
     rates = mixing_rates(docs, labelled_domains(read(spark, root, "documents"), read(spark, root, "labels")), CLEAN_SHARES, least=1.0)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("rate")), F.lit(1 << 30)) / (1 << 30)
-    times = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("_times"))
-    many = docs.join(times, "doc_id", "left")
-    return many.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest(F.coalesce("_times", F.lit(1)), F.lit(1))))).select(docs.columns)
+    times = rates.select(F.col("doc_id").alias("id"), F.floor(F.col("rate") + chance).cast("int").alias("times"))
+    many = docs.select(F.struct("*").alias("row")).join(times, F.col("row.doc_id") == F.col("id"), "left")
+    copies = F.sequence(F.lit(1), F.greatest(F.coalesce("times", F.lit(1)), F.lit(1)))
+    return many.select("row", F.explode(copies)).select("row.*")
