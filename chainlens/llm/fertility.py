@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm import rolling
 from chainlens.llm.batches import pieces, read, utf8, with_text, word_bounds, written
+from chainlens.operators.broadcast import checked_broadcast
 from chainlens.session import ship_package, work_dir
 
 #: Different words whose tokens a worker remembers for each vocabulary.
@@ -155,7 +156,7 @@ def judge_quality(docs: DataFrame, vocabularies: str, language: str = "lang") ->
     names = list(LEAST_BAND)
     texts = measured.where(~F.col("base_failed")).select("language", "size", "copy", *names).dropDuplicates(["language", "size", "copy"])
     middle = texts.groupBy("language", "size").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_{c}") for c in names))
-    rows = measured.join(middle, ["language", "size"], "left")
+    rows = measured.join(checked_broadcast(middle), ["language", "size"], "left")
     good = ~F.col("base_failed")
     for c in names:
         low, mid, high = (F.col(f"_{c}")[i] for i in range(3))

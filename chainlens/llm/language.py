@@ -23,13 +23,27 @@ TEMPER = 0.1
 #: Pages that a broader group counts as when it smooths a narrower one.
 WEIGHT = 5.0
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav|noscript)\b.*?</\1\s*>", re.S | re.I)
+_OPENS = re.compile(r"<!--|<(script|style|nav|noscript)\b", re.I)
+_CLOSES = {"": re.compile("-->")} | {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "nav", "noscript")}
 _TAG = re.compile(r"<[^>]*>")
 _SPACE = re.compile(r"\s+")
 
 
 def visible_text(html: str) -> str:
-    return _SPACE.sub(" ", _TAG.sub(" ", _HIDDEN.sub(" ", html)))
+    """The text of a page without markup, comments and hidden parts, in one pass; what is never closed stays text."""
+    shown, at, start, unclosed = [], 0, 0, set()
+    while opened := _OPENS.search(html, at):
+        kind = (opened[1] or "").lower()
+        closed = None if kind in unclosed else _CLOSES[kind].search(html, opened.end())
+        if closed:
+            shown.append(html[start : opened.start()])
+            at = start = closed.end()
+        else:
+            unclosed.add(kind)
+            at = opened.start() + 1
+    text = " ".join([*shown, html[start:]])
+    last = text.rfind(">") + 1
+    return _SPACE.sub(" ", _TAG.sub(" ", text[:last]) + text[last:])
 
 
 def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +73,8 @@ def text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.nd
             yield pa.RecordBatch.from_pydict({"lang": [name], "counts": [n.astype("<i8").tobytes()]})
 
     totals: dict[str, np.ndarray] = {}
-    for r in known.mapInArrow(count, "lang string, counts binary").toLocalIterator():
+    counted = written(known.mapInArrow(count, "lang string, counts binary"), work_dir(texts.sparkSession, "language-sample"))
+    for r in counted.coalesce(4).toLocalIterator():
         totals[r.lang] = totals.get(r.lang, 0) + np.frombuffer(r.counts, "<i8")
     languages = sorted(totals)
     counts = np.array([totals[x] for x in languages]).reshape(-1, BUCKETS) + 0.5

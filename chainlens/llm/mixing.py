@@ -19,9 +19,9 @@ SAMPLE = 20_000
 BUCKETS = 1 << 20
 #: A word speaks for a domain if its share of documents there differs from the rest by so many standard errors.
 ERRORS = 6.0
-#: Steps after which a fit gives up, and how near to its target each domain must come, as a share of all tokens.
-STEPS = 60
+#: How near to its target each domain should come, as a share of all tokens, and how many steps may bring nothing.
 TOLERANCE = 1e-4
+PATIENCE = 12
 #: A domain below this share of the tokens cannot be raised to a target.
 LEAST_MASS = 1e-3
 
@@ -93,43 +93,46 @@ def _total(parts: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, parts)
 
 
-def _fit(table: DataFrame, domains: list[str], target: list[float], least: float) -> Column | None:
-    """The rate, as an expression over the posteriors, that brings domain totals to ``target``, or None if it is not found.
+def _fit(table: DataFrame, domains: list[str], target: list[float], least: float) -> tuple[float, Column]:
+    """The rate, as an expression over the posteriors, that brings domain totals nearest to ``target``, and the share of tokens it is off.
 
     Gradient steps add up and are projected together: a document's rate is 1 less the slope of
     its domains, but at least ``least``. Each step is scaled by how much the totals respond to it, and halved as
-    long as it leads further away. Every step is one aggregation to a few sums.
+    long as it leads further away. Every step is one aggregation to a few sums. Where no rates meet the targets,
+    the fit ends when ``PATIENCE`` steps in a row have brought less than a hundredth.
     """
     size, n = sum(target), len(domains)
     pairs = [(i, j) for i in range(n) for j in range(i, n)]
-    slope, step, best = np.zeros(n), np.zeros(n), np.inf
-    for _ in range(STEPS):
+    slope, step, best, found, waited = np.zeros(n), np.zeros(n), np.inf, F.lit(1.0), 0
+    while best > TOLERANCE and waited < PATIENCE:
         free = 1 - _total([F.col(d) * float(x) for d, x in zip(domains, slope + step)])
         rate = F.greatest(F.lit(float(least)), free)
         row = table.agg(*(F.sum(F.col("tokens") * F.col(d) * rate) for d in domains),
                         *(F.sum(F.when(free >= least, F.col("tokens") * F.col(domains[i]) * F.col(domains[j])).otherwise(0.0)) for i, j in pairs)).first()
         off = np.array(row[:n], float) - target
-        if np.abs(off).max() <= TOLERANCE * size:
-            return rate
-        if np.abs(off).max() < best:
-            slope, best = slope + step, np.abs(off).max()
+        miss = float(np.abs(off).max() / size)
+        waited = 0 if miss < 0.99 * best else waited + 1
+        if miss < best:
+            slope, best, found = slope + step, miss, rate
             response = np.zeros((n, n))
             for (i, j), x in zip(pairs, row[n:]):
                 response[i, j] = response[j, i] = x
             step = np.linalg.lstsq(response + 1e-9 * size * np.eye(n), off, rcond=None)[0]
         else:
             step = step / 2
-    return None
+    return best, found
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], least: float = 0.0) -> DataFrame:
+def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], least: float = 0.0, most_off: float = 1.0) -> DataFrame:
     """How often to use each document so that every domain gets its share of the tokens.
 
     ``labelled`` (text, domain) trains a classifier; its posteriors spread each document
     over the domains. Starting from using every document once, projected-gradient
     least squares moves the rates, never below ``least``, until expected domain totals
     match their targets: the present total split by ``shares``, or with ``least`` the first of ever larger
-    totals that allows them. Only a few sums for each domain reach the driver. Raises ValueError if the targets cannot be met.
+    totals that allows them. Only a few sums for each domain reach the driver. Where no rates meet the targets, since most
+    documents seem to belong a little to each domain, the nearest found count; a domain that then is
+    further from its target than ``most_off``, a share of all tokens, raises ValueError.
 
     Returns doc_id, tokens, a posterior for each domain, and rate. Rows with one doc_id count
     as one document; rows without doc_id are left out; texts without words get the priors and
@@ -150,11 +153,16 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, floa
     if least > 0:
         size = max([size, *(least * now[d] / wanted[d] for d in held if wanted[d] > 0)])
     # documents lean towards several domains, so that no rate below ``least`` may need a larger total
-    for growth in (1.0, 1.02, 1.1, 1.5, 3.0) if least > 0 else (1.0,):
-        rate = _fit(table, held, [growth * size * wanted[d] for d in held], least)
-        if rate is not None:
-            return table.withColumn("rate", rate)
-    raise ValueError(f"no rates of at least {least} give the shares {dict(shares)}; the documents hold {now}")
+    off, rate = 2.0, F.lit(1.0)
+    for growth in (1.0, 1.02, 1.1, 1.5) if least > 0 else (1.0,):
+        miss, found = _fit(table, held, [growth * size * wanted[d] for d in held], least)
+        if miss < off:
+            off, rate = miss, found
+        if off <= TOLERANCE:
+            break
+    if off > most_off:
+        raise ValueError(f"no rates of at least {least} give the shares {dict(shares)}: {off:.1%} of the tokens are off; the documents hold {now}")
+    return table.withColumn("rate", rate)
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:

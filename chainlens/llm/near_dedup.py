@@ -232,9 +232,15 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without near-duplicates: of each class the document with the smallest doc_id stays.
 
-    Rows that repeat a whole document count once; rows without doc_id stay.
+    Rows that repeat doc_id and text count once; a NULL text is an empty one. Rows without doc_id stay, and
+    so do those that share an id but not a text, as their class cannot be told by the id.
     """
-    classes = near_duplicate_classes(docs)
-    gone = classes.where("doc_id != class_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(gone, "doc_id", "left_anti").select(docs.columns)
-    return named.unionByName(docs.where("doc_id is null"))
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b"))
+    unclear = written(texts.where("a != b").select("doc_id"), work_dir(spark, "shared-ids"))
+    named, rest = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    if not unclear.isEmpty():
+        rest = rest.unionByName(named.join(unclear, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+        named = named.join(unclear, "doc_id", "left_anti").select(docs.columns)
+    gone = near_duplicate_classes(named).where("doc_id != class_id").select("doc_id").distinct()
+    return named.dropDuplicates(["doc_id"]).join(gone, "doc_id", "left_anti").select(docs.columns).unionByName(rest)

@@ -81,7 +81,7 @@ class PrefixEncoder:
     With ``added`` false, strings of added tokens such as end marks are ordinary text.
     """
 
-    def __init__(self, path: str, added: bool = True):
+    def __init__(self, path: str, added: bool = True, memory: int = MEMORY):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -111,7 +111,7 @@ class PrefixEncoder:
         self.spelled_size[list(spelled)] = [len(t) for t in spelled.values()]
         self.spelled_at[list(spelled)] = np.cumsum([0, *map(len, spelled.values())])[:-1]
         self.cut = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        self.chunks, self.words = Memory(), Memory(MEMORY // 2)
+        self.chunks, self.words = Memory(memory), Memory(memory // 2)
 
     def _build_automaton(self) -> None:
         """``step[state, byte]`` follows a text; ``ending[state]`` is the longest token that ends there, ``shorter`` the next one."""

@@ -23,6 +23,8 @@ from chainlens.llm.prefix_bpe import PIECE_BYTES, Memory, PrefixEncoder, chunks_
 from chainlens.session import ship_package, work_dir
 
 _ID = np.dtype("<u4")
+#: Different chunks of text whose ids a worker remembers for each tokenizer.
+CHUNKS = 150_000
 
 
 def diagonal_runs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ class _Pieces:
             raise ValueError(f"{path} has tokens that reach over a space")
         self.spelled = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.size = np.array([len(s) for s in self.spelled], np.int64)
-        self.chunks = Memory()
+        self.chunks = Memory(CHUNKS)
 
     def learn(self, chunks: set[str]) -> None:
         """Remembers the ids of chunks, or None where the tokens spell another text. The model adds the first space itself."""
@@ -91,7 +93,7 @@ class Aligner:
     """Encodes texts with both tokenizers and groups their tokens."""
 
     def __init__(self, bytes_path: str, pieces_path: str):
-        self.a, self.b = PrefixEncoder(bytes_path, added=False), _Pieces(pieces_path)
+        self.a, self.b = PrefixEncoder(bytes_path, added=False, memory=CHUNKS), _Pieces(pieces_path)
         self.names_a, self.names_b = _spellings(len(self.a.spelled_size), ",|"), _spellings(len(self.b.size), ",;")
 
     def tokens(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
@@ -195,7 +197,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     endings that are tokens themselves, however large the corpus.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "pairs", PIECE_BYTES):
             pair, links = np.unique(_ids(batch.column("pairs"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int64)), pa.array(links)], names=["pair", "links"])
 
@@ -218,7 +220,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, links, best = table.value
-        for batch in batches:
+        for batch in pieces(batches, "pairs", PIECE_BYTES):
             found, size = _ids(batch.column("pairs"))
             at = np.searchsorted(pair, found)
             until = np.append(0, np.cumsum(size))

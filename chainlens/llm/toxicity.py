@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import rolling
-from chainlens.llm.batches import pieces, read, utf8, with_text
-from chainlens.session import ship_package
+from chainlens.llm.batches import pieces, read, utf8, with_text, written
+from chainlens.session import ship_package, work_dir
 
 #: Labelled documents the model is fitted on, at most.
 SAMPLE = 8_000
@@ -131,7 +131,9 @@ def fit_sentence_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
                 piece.column("label").to_numpy().astype(np.int32), docs.astype(np.int32), sentence[once].astype(np.int32), words[once])], names=["labels", "docs", "sentences", "words"])
 
     labels, owner, words, sentences, docs, n, m = [], [], [], [], [], 0, 0
-    for row in rows.mapInArrow(prepare, "labels binary, docs binary, sentences binary, words binary").toLocalIterator():
+    # written first by all tasks at once; what is left to read one by one is small
+    prepared = written(rows.mapInArrow(prepare, "labels binary, docs binary, sentences binary, words binary"), work_dir(rows.sparkSession, "toxicity-sample"))
+    for row in prepared.coalesce(4).toLocalIterator():
         label, doc, sentence = (np.frombuffer(row[c], np.int32) for c in ("labels", "docs", "sentences"))
         labels.append(label)
         docs.append(doc + n)
@@ -143,6 +145,10 @@ def fit_sentence_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     return _fit(join(labels, np.int32), join(owner, np.int32), join(words, np.uint64), join(sentences, np.int32), join(docs, np.int32))
 
 
+#: Columns that scoring adds.
+MADE = ("score", "worst_sentence", "worst_score")
+
+
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     """``docs`` with score, the probability that any sentence is toxic, and the sentence most likely to be, with its own score.
 
@@ -150,7 +156,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     that ``score``, ``worst_sentence`` and ``worst_score`` are replaced.
     """
     ship_package(docs.sparkSession)
-    docs = docs.drop("score", "worst_sentence", "worst_score")
+    docs = docs.drop(*MADE)
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in docs.schema)}, score double, worst_sentence string, worst_score double"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -167,7 +173,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
             raw = data.tobytes()
             text = [raw[a:b].decode("utf-8", "replace").strip() for a, b in zip(begins[worst], stop)]
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(total), pa.array(text, pa.string()), pa.array(1 / (1 + np.exp(-odds[worst])))],
-                                             names=[*piece.schema.names, "score", "worst_sentence", "worst_score"])
+                                             names=[*piece.schema.names, *MADE])
 
     return docs.mapInArrow(score, schema)
 
@@ -190,6 +196,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents scored below the threshold."""
-    scored = score_toxicity(docs, trained_model(read(spark, root, "documents"), read(spark, root, "labels")))
-    return scored.where(F.col("score") < THRESHOLD).select(docs.columns)
+    """Documents scored below the threshold, with all their columns as they are.
+
+    A NULL text becomes an empty one; repeated rows are scored alike.
+    """
+    model = trained_model(read(spark, root, "documents"), read(spark, root, "labels"))
+    own = {c: f"_{c}_in" for c in docs.columns if c in MADE}
+    scored = score_toxicity(docs.withColumnsRenamed(own), model).where(F.col("score") < THRESHOLD)
+    return scored.drop(*MADE).withColumnsRenamed({b: a for a, b in own.items()}).select(docs.columns)
