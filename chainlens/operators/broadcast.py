@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 DEFAULT_MAX_ROWS = 200_000
 #: Size of a broadcast side written as JSON text, which is larger than the rows in memory for most types.
 MAX_BYTES = 256 << 20
+#: Types whose values all take the same few bytes.
+FIXED = (NumericType, DateType, TimestampType, TimestampNTZType, BooleanType)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int = MAX_BYTES) -> DataFrame:
@@ -22,8 +25,9 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes
     the join instead of being recomputed.
     """
     df = df.persist()
-    size = F.octet_length(F.to_json(F.struct("*")))
-    rows, held = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    fixed = all(isinstance(f.dataType, FIXED) for f in df.schema)
+    size = F.lit(16 * len(df.columns)) if fixed else F.octet_length(F.to_json(F.struct("*")))
+    rows, held = df.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()  # every task adds up its own part
     if rows <= max_rows and held <= max_bytes:
         return F.broadcast(df)
     df.unpersist()

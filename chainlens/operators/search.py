@@ -230,7 +230,7 @@ def _partial_top_k(groups_bc, key: str, vector: str, rating: str | None, kind: s
                     s_v, k_v = s[valid], ckeys[valid]
                     if s_v.size == 0:
                         continue
-                    r = np.round(s_v, 6)
+                    r = np.floor(s_v * 1e6 + 0.5)  # in millionths, halves up, as when the parts are merged
                     order = np.lexsort((k_v, -r if descending else r))[:k]
                     out_p.append(np.full(order.size, pid, dtype=np.int64))
                     out_c.append(k_v[order])
