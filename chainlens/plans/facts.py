@@ -47,8 +47,8 @@ def order_line_facts(spark: SparkSession, root: str) -> DataFrame:
 def load_portal_reviews_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Type the portal's text export and write it to ``out_dir``; returns the verdict on every row.
 
-    ``supplier_reviews`` there holds the accepted rows in the shape of the stored reviews, so that
-    both folders read as one table; ``rejected`` holds the others unchanged with their problem.
+    ``supplier_reviews`` there is the next version of that table: the stored reviews with the accepted
+    rows appended; ``rejected`` holds the others unchanged with their problem.
     """
     portal = read_table(spark, root, "portal_reviews")
     stored = read_table(spark, root, "supplier_reviews")
@@ -72,8 +72,8 @@ def load_portal_reviews_to(spark: SparkSession, root: str, out_dir: str) -> Data
     checked.write.parquet(folder)
     checked = spark.read.schema(checked.schema).parquet(folder)
     good = checked.where("problem is null")
-    good.select(*[c for c in portal.columns if c not in ("rating", "review_date")], F.col("_rating").alias("rating"),
-                F.col("_ts").alias("review_date")).write.parquet(f"{out_dir}/supplier_reviews")
+    typed = good.select(*[c for c in portal.columns if c not in ("rating", "review_date")], F.col("_rating").alias("rating"), F.col("_ts").alias("review_date"))
+    stored.unionByName(typed, allowMissingColumns=True).write.parquet(f"{out_dir}/supplier_reviews")
     checked.where("problem is not null").select(*portal.columns, "problem").write.parquet(f"{out_dir}/rejected")
     accepted = F.col("problem").isNull()
     return checked.select("review_id", "supplier_id", F.when(accepted, F.col("_rating")).alias("rating"),

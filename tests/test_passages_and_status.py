@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 from chainlens.functions.encoder import encode_text
-from chainlens.plans import passages
+from chainlens.plans import facts, passages
 from chainlens.sources import read_table
 from chainlens.streaming import jobs
 
@@ -64,3 +64,13 @@ def test_status_counts_follow_the_latest_change(spark, scratch):
         counts = jobs.order_status_stream(spark, orders, f"{scratch}/landing", f"{scratch}/result", f"{scratch}/checkpoint", 1, 2)
         seen.append({r.status: r.orders for r in counts.collect()})
     assert seen == [{"shipped": 2, None: 1, "pending": 1}, {"shipped": 1, None: 2, "pending": 1}]
+
+
+def test_accepted_portal_reviews_join_the_stored_ones(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    verdicts = facts.load_portal_reviews_to(spark, root, f"{scratch}/out")
+    stored, table = read_table(spark, root, "supplier_reviews"), spark.read.parquet(f"{scratch}/out/supplier_reviews")
+    accepted = verdicts.where("problem is null")
+    assert table.columns == stored.columns and accepted.count() > 0
+    assert table.count() == stored.count() + accepted.count() == table.select("review_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/out/rejected").count() == verdicts.count() - accepted.count()
