@@ -176,7 +176,7 @@ def align_documents(docs: DataFrame, byte_tokenizer: str | None = None, piece_to
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*paths)
-        for piece in pieces(batches, size=PIECE_BYTES // 2):
+        for piece in pieces(batches, size=PIECE_BYTES // 4):
             n_a, n_b, n_groups, groups, pairs = aligner.align(piece.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(groups, pa.string()),
                                               pa.array(pairs, pa.binary())], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs"])
