@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chainlens.operators import shared_groups, vector_index
 from chainlens.operators.asof import state_at_day_end
