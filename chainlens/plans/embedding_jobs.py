@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import concepts as C
 from chainlens.operators import embedding
 from chainlens.plans.sqltext import encoder_ctes, label_score_ctes
-from chainlens.session import input_id, work_dir
+from chainlens.session import finish_run, input_id, open_run, work_dir
 from chainlens.sources import read_table
 
 
@@ -32,11 +34,13 @@ def embed_missing_vectors_to(spark: SparkSession, logs: DataFrame, out_dir: str,
 def embed_missing_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Maintenance logs with missing vectors filled; stored vectors kept as they are.
 
-    The same stored logs always go to the same folder, so a stopped run resumes; changed logs start afresh.
+    A stopped run over the same stored logs resumes. After a complete one, or when logs have changed, the next starts afresh.
     """
     logs = read_table(spark, root, "maintenance_logs")
-    run = input_id(spark, root, ["maintenance_logs"])
-    out = embed_missing_vectors_to(spark, logs, work_dir(spark, "embed_missing_vectors", run))
+    runs = work_dir(spark, "embed_missing_vectors", input_id(spark, root, ["maintenance_logs"]))
+    folder = os.path.join(runs, open_run(spark, runs))
+    out = embed_missing_vectors_to(spark, logs, folder)
+    finish_run(spark, folder)
     return out.select("log_id", "log_text_vector", "filled")
 
 

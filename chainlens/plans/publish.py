@@ -3,7 +3,8 @@
 A run writes every result under ``out_dir/runs/<run id>/<query>``; only when
 all have been written is ``out_dir/CURRENT`` replaced with the new run id, so
 readers never see a mix of old and new results. The run id names the state of the
-input files: the same input resumes its run, a changed one starts afresh.
+input files and a number: a stopped run over the same input goes on, and after a
+complete one every query runs again.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.plans import graph_queries, rankings, search_queries
-from chainlens.session import committed, input_id, work_dir
+from chainlens.session import committed, finish_run, input_id, open_run, work_dir
 
 STANDARD_QUERIES = {
     "nearest_shipment_report": search_queries.nearest_shipment_report,
@@ -61,7 +62,8 @@ def _replace_text(spark: SparkSession, path: str, text: str) -> None:
 
 def publish_rankings_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Publishes under ``out_dir``; a run that was stopped goes on with the queries it had not written."""
-    run_id = input_id(spark, root, TABLES_READ)
+    state = input_id(spark, root, TABLES_READ)
+    run_id = f"{state}/{open_run(spark, os.path.join(out_dir, 'runs', state))}"
     run_dir = os.path.join(out_dir, "runs", run_id)
 
     def write(item):
@@ -73,6 +75,7 @@ def publish_rankings_to(spark: SparkSession, root: str, out_dir: str) -> DataFra
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write, STANDARD_QUERIES.items()))
     _replace_text(spark, os.path.join(out_dir, "CURRENT"), run_id)
+    finish_run(spark, run_dir)
     counts = [spark.read.parquet(os.path.join(run_dir, n)).groupBy().agg(
         F.lit(n).alias("query_name"), F.count(F.lit(1)).alias("result_rows")) for n in STANDARD_QUERIES]
     out = counts[0]

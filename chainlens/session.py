@@ -64,10 +64,32 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(checkpoint_root(spark), "chainlens", job, run)
 
 
+def _files(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has completed."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    path, files = _files(spark, os.path.join(folder, "_SUCCESS"))
+    return files.exists(path)
+
+
+def open_run(spark: SparkSession, folder: str) -> str:
+    """Name of the run under ``folder`` to work on: the last one if it was stopped, else a new one.
+
+    Runs are numbered folders; ``finish_run`` marks one as complete.
+    """
+    path, files = _files(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    last = max((int(name) for name in names if name.isdigit()), default=0)
+    return str(last + committed(spark, os.path.join(folder, str(last))))
+
+
+def finish_run(spark: SparkSession, folder: str) -> None:
+    """Marks the run in ``folder`` as complete, so that the next call starts a new one."""
+    path, files = _files(spark, os.path.join(folder, "_SUCCESS"))
+    files.create(path, True).close()
 
 
 def input_id(spark: SparkSession, root: str, tables: Iterable[str]) -> str:

@@ -37,7 +37,8 @@ def test_publishing_resumes_and_keeps_old_results_until_complete(spark, data_dir
     assert {tuple(r) for r in publish.publish_rankings_to(spark, root, out).collect()} == {("a", 2), ("b", 3)}
     first = _current(out)
     publish.publish_rankings_to(spark, root, out)
-    assert sorted(ran) == ["a", "b"] and _current(out) == first  # unchanged input: nothing runs again
+    assert sorted(ran) == ["a", "a", "b", "b"] and _current(out) != first  # a complete run is not taken up again
+    first = _current(out)
 
     suppliers = spark.read.parquet(f"{data_dir}/sf0.001/suppliers.parquet").limit(5)
     suppliers.write.mode("overwrite").parquet(f"{root}/suppliers.parquet")
@@ -51,13 +52,21 @@ def test_publishing_resumes_and_keeps_old_results_until_complete(spark, data_dir
     assert _current(out) != first and ran.count("a") == 1
 
 
-def test_backfill_uses_one_folder_for_the_same_logs(spark, data_dir, monkeypatch):
-    used = []
-    monkeypatch.setattr(embedding_jobs, "embed_missing_vectors_to",
-                        lambda spark, logs, folder: used.append(folder) or logs.withColumn("filled", F.lit(False)))
+def test_backfill_resumes_only_stopped_runs(spark, data_dir, monkeypatch):
+    used, stop = [], [True, False, False, False]
+
+    def backfill(spark, logs, folder):
+        used.append(folder)
+        if stop[len(used) - 1]:
+            raise RuntimeError("stopped for the test")
+        return logs.withColumn("filled", F.lit(False))
+
+    monkeypatch.setattr(embedding_jobs, "embed_missing_vectors_to", backfill)
+    with pytest.raises(RuntimeError):
+        embedding_jobs.embed_missing_vectors(spark, f"{data_dir}/sf0.001")
     for size in ("sf0.001", "sf0.001", "sf0.01"):
         embedding_jobs.embed_missing_vectors(spark, f"{data_dir}/{size}")
-    assert used[0] == used[1] != used[2]
+    assert used[0] == used[1] and len(set(used[1:])) == 3
 
 
 def test_added_column_is_null_and_rows_stay(spark, data_dir):
