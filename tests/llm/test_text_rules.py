@@ -77,6 +77,32 @@ def test_personal_data(documents):
     assert pii.personal_data(documents([(1, None)]).limit(0)).count() == 0
 
 
+def test_trees_find_what_the_patterns_miss(documents):
+    rng = random.Random(5)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    run = lambda: number(1) + "".join(rng.choice("0123456789abcdef") for _ in range(38)) + "f"
+    phone = lambda: f"({rng.randint(200, 999)}) 555-{number(4)}"
+    texts, missed, clean = [], {}, set()
+    for i in range(1500):  # numbers, addresses and tokens are invented for the test
+        lead = f"le mot thé {'so ' * rng.randint(1, 5)}"
+        kind = i % 6
+        body = (f"+1 {phone()}", f'token = "{run()}"', f"user{i}@mail.example.com", f"part {number(9)} of 2024", f"commit {run()} fixed it", "nothing to see")[kind]
+        if kind >= 3:
+            clean.add(i)
+        texts.append(f"{lead}{body} and so on")
+    for hidden in (phone, run):  # forms that no pattern or name confirms
+        for _ in range(30):
+            body = hidden()
+            before = "call " if hidden is phone else 'auth_header: "'
+            missed[len(texts)] = (len(before), len(before) + len(body))
+            texts.append(f'{before}{body}{" " if hidden is phone else chr(34)} and so on')
+    more = {r.doc_id: [tuple(s) for s in r.more] for r in pii.personal_data(documents([*enumerate(texts)])).collect()}
+    assert sum(bool(more[i]) for i in clean) <= len(clean) // 100
+    assert all(any(k == pii.SECRET for k, *_ in more[i]) for i in range(1, 1500, 6))
+    found = {i for i, (a, b) in missed.items() if any(s < b and a < e for _, s, e in more[i])}
+    assert len(found) >= 0.9 * len(missed), (len(found), len(missed))
+
+
 def test_page_languages(documents, spark):
     rng = random.Random(4)
     made = {"en": ["the", "house", "and", "water"], "de": ["das", "haus", "und", "wasser"]}
