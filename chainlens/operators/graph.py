@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.operators.broadcast import checked_broadcast
+from chainlens.operators.distinct import distinct_rows
 
 KEY_BROADCAST_ROWS = 2_000_000
 
@@ -41,7 +42,7 @@ class EdgeTable:
 
 def key_set(keys: DataFrame, name: str) -> DataFrame:
     """Distinct non-NULL keys under column ``name``, broadcast if a count proves them small."""
-    k = keys.select(F.col(keys.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
+    k = distinct_rows(keys.select(F.col(keys.columns[0]).alias(name))).where(F.col(name).isNotNull())
     return checked_broadcast(k, KEY_BROADCAST_ROWS)
 
 
@@ -53,7 +54,7 @@ def edges_from(pairs: DataFrame, src: str, dst: str, src_keys: DataFrame | None,
     by construction. Unbroadcast key sets make the semi-joins shuffle, and
     adaptive execution splits a hot destination.
     """
-    p = pairs.select(src, dst).where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct()
+    p = distinct_rows(pairs.select(src, dst)).where(F.col(src).isNotNull() & F.col(dst).isNotNull())
     if src_keys is not None:
         p = p.join(src_keys, src, "left_semi")
     return p.join(dst_keys, dst, "left_semi")
