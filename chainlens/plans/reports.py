@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.dates import parse_date_text
 from chainlens.functions.text import collapse_ws, normalize_label, strip_ws
+from chainlens.operators.distinct import distinct_rows
 from chainlens.plans.sqltext import norm_label, parsed_day, trim_ws
 from chainlens.sources import read_table
 
@@ -23,7 +24,7 @@ OPEN_STATUSES = ("pending", "shipped", "in transit")
 
 def distinct_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines with exact repeated rows counted once."""
-    return read_table(spark, root, "order_lines").distinct()
+    return distinct_rows(read_table(spark, root, "order_lines"))
 
 
 def delivered_orders(spark: SparkSession, root: str) -> DataFrame:

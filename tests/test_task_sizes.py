@@ -1,5 +1,6 @@
 from chainlens.operators.distinct import distinct_rows
 from chainlens.operators.graph import edges_from, key_set
+from chainlens.plans.reports import monthly_order_volume
 
 
 def _plan(df) -> str:
@@ -18,3 +19,7 @@ def test_edges_are_dealt_before_repeated_ones_are_dropped(spark):
     edges = edges_from(lines, "o", "i", None, key_set(spark.createDataFrame([(5,), (6,)], "i long"), "i"))
     assert "RepartitionByExpression" in _plan(edges)
     assert sorted((e.o, e.i) for e in edges.collect()) == [(1, 5), (2, 6)]
+
+
+def test_order_lines_are_dealt_before_repeated_ones_are_dropped(spark, data_dir):
+    assert "RepartitionByExpression" in _plan(monthly_order_volume(spark, data_dir))
