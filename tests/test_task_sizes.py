@@ -1,6 +1,7 @@
 from chainlens.operators.distinct import distinct_rows
 from chainlens.operators.graph import edges_from, key_set
-from chainlens.plans.reports import monthly_order_volume
+from chainlens.plans.reports import distinct_order_lines
+from chainlens.sources.tables import TABLES
 
 
 def _plan(df) -> str:
@@ -21,5 +22,9 @@ def test_edges_are_dealt_before_repeated_ones_are_dropped(spark):
     assert sorted((e.o, e.i) for e in edges.collect()) == [(1, 5), (2, 6)]
 
 
-def test_order_lines_are_dealt_before_repeated_ones_are_dropped(spark, data_dir):
-    assert "RepartitionByExpression" in _plan(monthly_order_volume(spark, data_dir))
+def test_order_lines_are_dealt_before_repeated_ones_are_dropped(spark, scratch):
+    lines = spark.createDataFrame([(1, 1, 5, None, None), (1, 1, 5, None, None), (2, None, 5, None, None)], TABLES["order_lines"].schema)
+    lines.write.parquet(f"{scratch}/order_lines.parquet")
+    found = distinct_order_lines(spark, scratch)
+    assert "RepartitionByExpression" in _plan(found)
+    assert sorted(r.order_item_id for r in found.collect()) == [1, 2]
