@@ -144,3 +144,16 @@ def test_file_inventory_lists_sizes_and_bytes(spark, scratch):
     assert rows["a.bin"].size_bytes == 3 and bytes(rows["a.bin"].content) == b"abc"
     assert rows["a.bin"].sha256 == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
     assert "b.bin" not in rows  # empty files are skipped by the file scan
+
+
+def test_file_inventory_cuts_large_objects_into_pieces(spark, scratch):
+    from chainlens.plans.catalog import PIECE_BYTES, file_inventory
+
+    # A made-up file for the test, with bytes that are no text.
+    body = bytes(range(256)) * (PIECE_BYTES // 100) + b"end"
+    with open(os.path.join(scratch, "large.bin"), "wb") as f:
+        f.write(body)
+    rows = sorted(file_inventory(spark, scratch).collect(), key=lambda r: r.piece_no)
+    assert [len(r.content) for r in rows[:-1]] == [PIECE_BYTES] * (len(rows) - 1) and len(rows) == 3
+    assert b"".join(bytes(r.content) for r in rows) == body and {r.size_bytes for r in rows} == {len(body)}
+    assert file_inventory(spark, scratch, content=False).count() == 1
