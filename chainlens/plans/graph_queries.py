@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainlens.operators.distinct import tasks_for
 from chainlens.operators.graph import (EdgeTable, PropertyGraph, VertexTable, co_occurrence,
                                        connected_components, edges_from, key_set)
 from chainlens.session import work_dir
@@ -36,7 +37,8 @@ def _order_item_vertices(lines: DataFrame) -> DataFrame:
         agreed = (F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c))
         return F.when(agreed, F.min(c)).alias(c)
 
-    return lines.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id").agg(
+    lines = lines.where(F.col("order_item_id").isNotNull())
+    return lines.repartition(tasks_for(lines), "order_item_id").groupBy("order_item_id").agg(
         *(common(c) for c in lines.columns if c != "order_item_id"))
 
 
