@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chainlens.operators import shared_groups, vector_index
@@ -96,6 +98,15 @@ def test_vector_index_is_exact_over_all_lists_and_close_over_a_few(spark, scratc
     assert vector_index.search_vector_index(spark, scratch + "/empty", asked, 5).count() == 0
 
 
+def test_a_block_leaves_each_probe_k_rows_of_all_its_lists():
+    vector = pa.list_(pa.float32())
+    parts = pa.table({"row_key": [1, 1, 2, 3, 4], "part_no": pa.array([1, 2, 1, 1, 1], pa.int32()), "cell": pa.array([0, 1, 0, 1, 2], pa.int32()),
+                      "vector": pa.array([[1, 0.9, 1], [1, 1, 0.8], [1, 0, 0], [0, 1, 0], [1, 1, 0]], vector)})
+    probes = pa.table({"probe_key": [7], "probe": pa.array([[1, 1, 1]], vector), "reach": [-1.0]})
+    found = vector_index._best_parts(2, SimpleNamespace(value=np.eye(3)))(probes, parts)
+    assert sorted((r["probe_key"], r["row_key"], r["part_no"]) for r in found.to_pylist()) == [(7, 1, 1), (7, 4, 1)]
+
+
 def test_keyword_search_reads_only_the_words_asked_for(spark, scratch):
     texts = [("t", i, f"word{i} shared") for i in range(50)] + [("t", 50, None), ("t", 51, "?!")]
     write_index(spark.createDataFrame(texts, "table_name string, row_key long, text string"), scratch + "/index")
