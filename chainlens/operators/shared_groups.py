@@ -58,8 +58,9 @@ def importance(memberships: DataFrame, group: str, member: str, damping: float =
     they divide their scores in proportion to the groups shared. Members without a neighbour have an even share of 1.
     Rows with a NULL group add no link. Each score ends within ``error`` (relative) of the exact solution.
 
-    Links weigh the same both ways, so Chebyshev's method applies, which needs about half the rounds of plain
-    repetition. What a round leaves unbalanced, at most ``c`` times each member's weight, is worth no more than
+    Links weigh the same both ways, so conjugate gradients solve for each member's score over its weight: they need
+    at most as many rounds as plain repetition needs for half the digits, and far fewer where most members have many
+    neighbours. What a round leaves unbalanced, at most ``c`` times each member's weight, is worth no more than
     ``c / (1 - damping)`` times the weight in the solution; that ends the rounds.
     """
     spark = memberships.sparkSession
@@ -69,20 +70,31 @@ def importance(memberships: DataFrame, group: str, member: str, damping: float =
     n = max(members.count(), 1)
     sizes = rows.where("g is not null").groupBy("g").agg(F.count("*").alias("size")).where("size > 1")
     rows = _stored(rows.join(sizes, "g"), f"{folder}/rows")
-    scores = rows.groupBy("m").agg(F.sum(F.col("size") - 1).cast("double").alias("weight"), F.count("*").alias("held"))
-    scores = _stored(scores.select("*", F.lit(1 / n).alias("score"), F.lit(0.0).alias("last")), f"{folder}/scores-0")
-    unsettled, factor, step = not scores.isEmpty(), 1.0, 0
-    while unsettled:
+    linked = rows.groupBy("m").agg(F.sum(F.col("size") - 1).cast("double").alias("weight"), F.count("*").alias("held"))
+    linked, rows = _stored(linked, f"{folder}/linked"), rows.select("g", "m")
+    count, weight = linked.agg(F.count("*"), F.sum("weight")).first()
+    # x: score over weight, first the same for all; left: what x leaves unbalanced; way: the direction of the next step
+    x = count / n / weight if count else 0.0
+    left = (1 - damping) * (1 / n - x * F.col("weight"))
+    scores = linked.select("*", F.lit(x).alias("x"), left.alias("left"), (left / F.col("weight")).alias("way"))
+    squares, step = F.sum(F.col("left") * F.col("left") / F.col("weight")), 0
+
+    def unsettled() -> bool:
+        off, least, size = state
+        return bool(count) and size > 0 and not (least > 0 and off <= error * (1 - damping) * least)
+
+    measures = F.max(F.abs("left") / F.col("weight")), F.min("x"), squares
+    state = scores.agg(*measures).first()
+    while unsettled():
         step += 1
-        passed = rows.join(scores.select("m", (F.col("score") / F.col("weight")).alias("x")), "m").groupBy("g").agg(F.sum("x").alias("all"))
+        passed = rows.join(scores.select("m", "way"), "m").groupBy("g").agg(F.sum("way").alias("all"))
         got = rows.join(passed, "g").groupBy("m").agg(F.sum("all").alias("got"))
         # a member gets nothing of what it gave to its own groups
-        due = (1 - damping) / n + damping * (F.col("got") - F.col("held") * F.col("score") / F.col("weight"))
-        new = factor * (due - F.col("last")) + F.col("last")
-        scores = scores.join(got, "m").select("m", "weight", "held", new.alias("score"), F.col("score").alias("last"),
-                                              (F.abs(due - F.col("score")) / F.col("weight")).alias("off"))
-        scores = _stored(scores, f"{folder}/scores-{step}")
-        off, reach = scores.agg(F.max("off"), F.max(F.col("weight") / F.col("last"))).first()
-        unsettled = off * reach > error * (1 - damping)
-        factor = 1 / (1 - damping**2 * factor / (2 if step == 1 else 4))
-    return members.join(scores.select("m", "last"), "m", "left").select(F.col("m").alias(member), F.coalesce("last", F.lit(1 / n)).alias("score"))
+        pull = F.col("weight") * F.col("way") - damping * (F.col("got") - F.col("held") * F.col("way"))
+        pulled = _stored(scores.join(got, "m").select(*scores.columns, pull.alias("pull")), f"{folder}/scores-{step}")
+        far = state[2] / pulled.agg(F.sum(F.col("way") * F.col("pull"))).first()[0]
+        moved = pulled.withColumns({"x": F.col("x") + far * F.col("way"), "left": F.col("left") - far * F.col("pull")})
+        before, state = state, moved.agg(*measures).first()
+        scores = moved.withColumn("way", F.col("left") / F.col("weight") + state[2] / before[2] * F.col("way")).drop("pull")
+    scores = scores.select("m", (F.col("x") * F.col("weight")).alias("last"))
+    return members.join(scores, "m", "left").select(F.col("m").alias(member), F.coalesce("last", F.lit(1 / n)).alias("score"))

@@ -75,6 +75,14 @@ def test_importance_solves_the_equation(spark):
     assert shared_groups.importance(spark.createDataFrame([], "order_id long, item_id long"), "order_id", "item_id").count() == 0
 
 
+def test_importance_needs_few_rounds(spark, monkeypatch):
+    folders, stored = [], shared_groups._stored
+    monkeypatch.setattr(shared_groups, "_stored", lambda df, folder: folders.append(folder) or stored(df, folder))
+    lines = spark.createDataFrame([(i, j) for i in range(1, 21) for j in (0, i)], "order_id long, item_id long")
+    assert shared_groups.importance(lines, "order_id", "item_id").count() == 21
+    assert sum("/scores-" in f for f in folders) <= 4
+
+
 def test_vector_index_is_exact_over_all_lists_and_close_over_a_few(spark, scratch, monkeypatch):
     monkeypatch.setattr(vector_index, "BLOCK", 100)  # so that lists are dealt out
     pick = np.random.default_rng(4)
