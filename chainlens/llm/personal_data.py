@@ -13,14 +13,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm.batches import pieces, read, spread_sample, with_text, written
+from chainlens.llm.batches import pieces, read, with_text, written
 from chainlens.session import ship_package, work_dir
 
 #: Fixed patterns exist for all but secrets: access tokens, keys and the like.
 KINDS = ("email", "ip", "card", "phone", "secret")
 SECRET = 4
-#: Candidates that train the trees, about; half of them set the thresholds.
-SAMPLE = 20_000
+#: Thresholds are multiples of one part in so many.
+CHANCES = 10_000
 #: Share of accepted candidates that must be right when a threshold is set.
 PRECISION = 0.99
 
@@ -148,12 +148,13 @@ def examples(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, in
     return out
 
 
-def personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every document: ``base`` from fixed patterns, ``more`` from boosted trees.
 
     Generators propose every span that may be personal data. Trees learn from form and
     context which of them are right (see ``examples``), and then also accept spans that the fixed
-    patterns miss, secrets among them, above a threshold for each kind that held-back candidates calibrate. Spans are
+    patterns miss, secrets among them, above a threshold for each kind that held-back candidates calibrate. Every
+    labelled candidate takes part: those of one half of the rows train, the others calibrate. Spans are
     (kind number in ``KINDS``, start, end) in code points. NULL texts are empty; every input row
     gives a row. Other columns are ignored.
     """
@@ -176,24 +177,26 @@ def personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     rows = with_text(docs.select("doc_id", "text")).mapInArrow(scan, f"doc_id {kind}, base array<array<int>>, maybe array<struct<kind:int,start:int,end:int,label:double,known:boolean,features:array<double>>>")
     rows = written(rows.withColumn("row", F.monotonically_increasing_id()), f"{folder}/spans")
     each = rows.select("row", F.explode("maybe").alias("c")).select("row", "c.*").select("*", *(F.col("features")[i].alias(f) for i, f in enumerate(FEATURES) if f != "kind"))
-    each = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(each)
-    order, group = F.xxhash64("row", "start", "known"), F.concat_ws(":", "kind", "label")
-    chosen = written(spread_sample(each.where("label >= 0").select("kind", "label", "vector", order.alias("doc_id"), group.alias("group")), "group", sample), f"{folder}/sample")
-    half = chosen.where(F.col("doc_id") % 2 == 0)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="vector")
+    # candidates that look the same are one example that weighs as much as all of them
+    trains = (F.pmod(F.xxhash64("row"), F.lit(2)) == 0).alias("trains")
+    labelled = each.where("label >= 0").groupBy(trains, "label", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
+    chosen = vectors.transform(written(labelled, f"{folder}/examples"))
+    half = chosen.where("trains")
     none = rows.select("row", F.array().cast("array<array<int>>").alias("more")).limit(0)
     if half.select("label").distinct().count() == 2:
         model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=20, maxDepth=4, stepSize=0.3, seed=1).fit(half)
-        odds = lambda df: model.transform(df).withColumn("chance", vector_to_array("probability")[1])
-        held = odds(chosen.where(F.col("doc_id") % 2 != 0)).select("kind", "chance", "label", "weight").collect()
-        bars = dict.fromkeys(range(len(KINDS)), 2.0)
+        odds = lambda df: model.transform(df).withColumn("chance", F.floor(vector_to_array("probability")[1] * CHANCES))
+        held = odds(chosen.where("not trains")).groupBy("kind", "chance").agg(F.sum("weight").alias("total"), F.sum(F.col("label") * F.col("weight")).alias("right"))
+        bars = dict.fromkeys(range(len(KINDS)), 2 * CHANCES)
         right, total = [0.0] * len(KINDS), [0.0] * len(KINDS)
-        for c in sorted(held, key=lambda c: (-c.chance, c.label)):
-            right[c.kind] += c.label * c.weight
-            total[c.kind] += c.weight
+        for c in sorted(held.collect(), key=lambda c: -c.chance):
+            right[c.kind] += c.right
+            total[c.kind] += c.total
             if right[c.kind] >= PRECISION * total[c.kind]:
-                bars[c.kind] = max(0.5, c.chance)
+                bars[c.kind] = max(CHANCES // 2, c.chance)
         bar = F.element_at(F.create_map(*(F.lit(x) for pair in bars.items() for x in pair)), F.col("kind"))
-        none = odds(each.where("not known")).where(F.col("chance") >= bar).groupBy("row").agg(F.collect_list(F.array("kind", "start", "end")).alias("more"))
+        none = odds(vectors.transform(each.where("not known"))).where(F.col("chance") >= bar).groupBy("row").agg(F.collect_list(F.array("kind", "start", "end")).alias("more"))
     return rows.join(none, "row", "left").select("doc_id", "base", F.coalesce("more", F.array().cast("array<array<int>>")).alias("more"))
 
 

@@ -103,6 +103,21 @@ def test_trees_find_what_the_patterns_miss(documents):
     assert len(found) >= 0.9 * len(missed), (len(found), len(missed))
 
 
+def test_every_candidate_trains_or_calibrates(documents, monkeypatch):
+    text = " and ".join(f"part {10**8 + i}" for i in range(1000)) + " mail made.up@mail.example.com"  # invented
+    labelled = sum(c[4] >= 0 for c in pii.examples(text, pii.fixed_spans(text)))
+    seen = []
+
+    class Trees(pii.GBTClassifier):
+        def fit(self, rows):
+            seen.append(rows.agg({"weight": "sum"}).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(pii, "GBTClassifier", Trees)
+    pii.personal_data(documents([text] * 50))
+    assert 0 < seen[0] < 50 * labelled and seen[0] % labelled == 0  # all candidates of some of the documents
+
+
 def test_page_languages(documents, spark):
     rng = random.Random(4)
     made = {"en": ["the", "house", "and", "water"], "de": ["das", "haus", "und", "wasser"]}
