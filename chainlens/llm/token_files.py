@@ -28,10 +28,8 @@ END_ID = 2
 SEQUENCE = 2048
 #: Sequences in a record batch.
 BATCH = 256
-#: Different words whose ids a worker remembers.
-MEMORY = 700_000
-#: Bytes of text encoded at once.
-PIECE_BYTES = 6 << 20
+#: Different words whose ids a worker remembers; as many older ones are kept beside them. A word takes about 200 bytes.
+MEMORY = 400_000
 
 
 _MARKS = ".,;:!?"
@@ -143,7 +141,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         block = BATCH * length * encoder.type.itemsize
         with store.open_output_stream(f"{draft}.arrow") as a, store.open_output_stream(f"{draft}.docs.arrow") as b, \
                 pa.ipc.new_file(a, schema) as tokens, pa.ipc.new_file(b, index) as places:
-            for piece in pieces(batches, size=PIECE_BYTES):
+            for piece in pieces(batches):
                 ids = encoder.encode(piece.column("text").to_pylist())
                 sizes = np.array([len(x) for x in ids]) // encoder.type.itemsize + 1
                 places.write_batch(pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(start + np.cumsum(sizes) - sizes), pa.array(sizes)], schema=index))

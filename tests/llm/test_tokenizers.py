@@ -3,12 +3,13 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chainlens.llm import prefix_bpe, token_links
+from chainlens.llm import prefix_bpe, token_files, token_links
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -39,6 +40,17 @@ def test_forgetting_changes_nothing(monkeypatch):
     assert [small.encode([t])[0] for t in texts] == own.encode(texts)
 
 
+def test_memory_of_known_words_is_small():
+    pick = random.Random(5)
+    words = [f" w{pick.randrange(1 << 40)}" for _ in range(20_000)]  # invented
+    encoder = token_files.WordEncoder(BYTES)
+    tracemalloc.start()
+    encoder.encode(["".join(words)])
+    each = tracemalloc.get_traced_memory()[0] / len(encoder.known)
+    tracemalloc.stop()
+    assert 2 * token_files.MEMORY * each < 200 << 20
+
+
 def test_broken_characters_decode_as_in_the_library():
     library, own = Tokenizer.from_file(BYTES), prefix_bpe.PrefixEncoder(BYTES)
     pick = random.Random(3)
