@@ -1,8 +1,8 @@
 """Broadcasting only behind a size check.
 
-A side is broadcast when its rows and bytes are counted and few. Otherwise the DataFrame is
-returned unhinted, so the planner falls back to a shuffle join (with adaptive
-skew-join splitting).
+A side is broadcast when its rows and bytes are counted and few. Otherwise ``checked_broadcast``
+returns it unhinted, so the planner falls back to a shuffle join (with adaptive
+skew-join splitting), and ``join_by_key`` deals it into tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 DEFAULT_MAX_ROWS = 200_000
 #: Size of a broadcast side written as JSON text, which is larger than the rows in memory for most types.
 MAX_BYTES = 256 << 20
+#: Rows of the other side that one task of ``join_by_key`` holds, about.
+HELD_ROWS = 100_000
 #: Types whose values all take the same few bytes.
 FIXED = (NumericType, DateType, TimestampType, TimestampNTZType, BooleanType)
 
@@ -34,6 +36,21 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes
     return df
 
 
+def join_by_key(rows: DataFrame, side: DataFrame, key: str, how: str = "inner", max_rows: int = DEFAULT_MAX_ROWS,
+                held_rows: int = HELD_ROWS) -> DataFrame:
+    """``rows`` joined with ``side``, in which few rows share a ``key``.
+
+    A side of at most ``max_rows`` rows is broadcast. A larger one is dealt into tasks by its number of rows, and
+    each task holds its part while ``rows`` pass by. So memory depends neither on how many ``rows`` there are nor
+    on how many of them share a key.
+    """
+    held = side.count()
+    if held <= max_rows:
+        return rows.join(checked_broadcast(side, max_rows), key, how)
+    tasks = 1 + held // held_rows
+    return rows.repartition(tasks, key).join(side.repartition(tasks, key).hint("shuffle_hash"), key, how)
+
+
 def bounded_collect(df: DataFrame, max_rows: int) -> list:
     """Collect a result that is known to be small; refuse if it is not."""
     rows = df.limit(max_rows + 1).collect()

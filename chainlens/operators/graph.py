@@ -13,11 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.operators.broadcast import checked_broadcast
+from chainlens.operators.broadcast import join_by_key
 from chainlens.operators.distinct import distinct_rows, tasks_for
 
-KEY_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class VertexTable:
@@ -41,9 +39,8 @@ class EdgeTable:
 
 
 def key_set(keys: DataFrame, name: str) -> DataFrame:
-    """Distinct non-NULL keys under column ``name``, broadcast if a count proves them small."""
-    k = distinct_rows(keys.select(F.col(keys.columns[0]).alias(name))).where(F.col(name).isNotNull())
-    return checked_broadcast(k, KEY_BROADCAST_ROWS)
+    """Distinct non-NULL keys under column ``name``."""
+    return distinct_rows(keys.select(F.col(keys.columns[0]).alias(name))).where(F.col(name).isNotNull())
 
 
 def edges_from(pairs: DataFrame, src: str, dst: str, src_keys: DataFrame | None, dst_keys: DataFrame) -> DataFrame:
@@ -51,13 +48,12 @@ def edges_from(pairs: DataFrame, src: str, dst: str, src_keys: DataFrame | None,
 
     ``src_keys`` / ``dst_keys`` come from ``key_set``; ``src_keys`` is None when
     the pairs come from the source vertex table itself, whose keys then exist
-    by construction. Unbroadcast key sets make the semi-joins shuffle, and
-    adaptive execution splits a hot destination.
+    by construction. Keys are distinct, so an inner join keeps each pair once.
     """
     p = distinct_rows(pairs.select(src, dst)).where(F.col(src).isNotNull() & F.col(dst).isNotNull())
     if src_keys is not None:
-        p = p.join(src_keys, src, "left_semi")
-    return p.join(dst_keys, dst, "left_semi")
+        p = join_by_key(p, src_keys, src)
+    return join_by_key(p, dst_keys, dst).select(src, dst)
 
 
 @dataclass
@@ -119,7 +115,7 @@ class PropertyGraph:
         v = self.vertices[label]
         have = [p for p in props if p in v.df.columns]
         side = v.df.select(F.col(v.key).cast("bigint").alias(key_col), *[F.col(p).alias(prefix + p) for p in have])
-        rows = rows.join(checked_broadcast(side, KEY_BROADCAST_ROWS), key_col, "left")
+        rows = join_by_key(rows, side, key_col, "left")
         for p in props:
             if p not in have:
                 rows = rows.withColumn(prefix + p, F.lit(None))
