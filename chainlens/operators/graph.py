@@ -121,6 +121,20 @@ class PropertyGraph:
                 rows = rows.withColumn(prefix + p, F.lit(None))
         return rows
 
+    def in_degrees(self) -> DataFrame:
+        """Number of edges arriving at each vertex that has any, as ``(label, vertex_key, in_degree)``.
+
+        Edges are summed under each edge label first, since many end at one vertex; the sums are then dealt
+        into tasks by the number of vertices.
+        """
+        ends = {e.dst_label for e in self.edges.values()}
+        tasks = 1 + sum(tasks_for(self.vertices[label].df) for label in ends)
+        parts = [e.df.groupBy(e.dst_key).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(e.dst_label).alias("label"), F.col(e.dst_key).cast("bigint").alias("vertex_key"), "n")
+            for e in self.edges.values()]
+        return _union(parts).repartition(tasks, "label", "vertex_key").groupBy("label", "vertex_key").agg(
+            F.sum("n").alias("in_degree"))
+
     def degrees(self) -> DataFrame:
         """Every vertex with its out- and in-degree; isolated vertices get 0 and 0.
 

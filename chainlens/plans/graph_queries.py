@@ -97,9 +97,8 @@ def graph_match_item_edges(spark: SparkSession, root: str) -> DataFrame:
                     F.col("dst_item_name").alias("item_name"))
 
 
-def _incoming_top(edges: DataFrame, k: int) -> DataFrame:
-    counts = edges.groupBy(F.col("dst_key").alias("item_id")).agg(
-        F.count(F.lit(1)).alias("num_maintenance_logs"))
+def _incoming_top(graph: PropertyGraph, k: int) -> DataFrame:
+    counts = graph.in_degrees().select(F.col("vertex_key").alias("item_id"), F.col("in_degree").alias("num_maintenance_logs"))
     return counts.orderBy(F.col("num_maintenance_logs").desc(), F.col("item_id").asc()).limit(k)
 
 
@@ -108,12 +107,12 @@ def item_edge_counts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
     The column keeps its historical name although it counts all edge labels.
     """
-    return _incoming_top(supply_graph(spark, root).edge_frame(), k)
+    return _incoming_top(supply_graph(spark, root), k)
 
 
 def maintenance_logs_per_item(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten items with the most maintenance logs, counting log-to-item edges only."""
-    return _incoming_top(supply_graph(spark, root, [MAINTENANCE_LOG_FOR_ITEM]).edge_frame(), k)
+    return _incoming_top(supply_graph(spark, root, [MAINTENANCE_LOG_FOR_ITEM]), k)
 
 
 def co_ordered_items(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

@@ -51,3 +51,4 @@ def test_more_than_a_few_vertices_are_not_sent_to_every_task(spark):
     found = graph.match(dst_properties=["name"])
     assert "strategy=broadcast" not in _plan(found)
     assert sorted((r.src_key, r.dst_name) for r in found.collect()) == [(i, i % 2) for i in range(10)]
+    assert sorted(map(tuple, graph.in_degrees().collect())) == [("items", 0, 5), ("items", 1, 5)]
