@@ -138,18 +138,16 @@ class PropertyGraph:
     def degrees(self) -> DataFrame:
         """Every vertex with its out- and in-degree; isolated vertices get 0 and 0.
 
-        Vertices are dealt into tasks by their number, and the edges leaving them to the same tasks. Edges
-        arriving are summed first, since many end at one vertex.
+        Vertices are dealt into tasks by their number, and the edges leaving them and the sums of those
+        arriving to the same tasks.
         """
-        e = self.edge_frame()
         v = self.vertex_frame()
         tasks = tasks_for(v)
         v = v.repartition(tasks, "label", "vertex_key")
-        leaving = e.select(F.col("src_label").alias("label"), F.col("src_key").alias("vertex_key"))
+        leaving = self.edge_frame().select(F.col("src_label").alias("label"), F.col("src_key").alias("vertex_key"))
         out_deg = leaving.repartition(tasks, "label", "vertex_key").groupBy("label", "vertex_key").agg(
             F.count(F.lit(1)).alias("out_degree"))
-        in_deg = e.groupBy(F.col("dst_label").alias("label"), F.col("dst_key").alias("vertex_key")).agg(
-            F.count(F.lit(1)).alias("in_degree"))
+        in_deg = self.in_degrees().repartition(tasks, "label", "vertex_key")
         j = v.join(out_deg, ["label", "vertex_key"], "left").join(in_deg, ["label", "vertex_key"], "left")
         return j.select("label", "vertex_key", F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
                         F.coalesce("in_degree", F.lit(0)).alias("in_degree"))
