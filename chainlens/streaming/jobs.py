@@ -242,46 +242,36 @@ def report_embedding_stream(spark: SparkSession, landing: str, sink: str, checkp
 STATUS_CHANGES = "status_change_id bigint, order_id bigint, changed_at timestamp_ntz, status string"
 
 
-def _moves(key, batches, state):
-    """How an order moves between statuses: a row taking it out of the old one, and one putting it into the new."""
-    latest = state.get if state.exists else None
-    before = latest
-    known = old = None
-    for rows in batches:
-        for at, number, status, known, old in zip(rows["at"], rows["status_change_id"], rows["status"], rows["known"], rows["old"]):
-            if latest is None or (at, int(number)) > latest[:2]:
-                latest = (at, int(number), status)
-    state.update(latest)
-    moves = [(latest[2], 1)]
-    if before is not None:
-        moves.append((before[2], -1))
-    elif known:
-        moves.append((old, -1))
-    yield pd.DataFrame({"status": pd.Series([s for s, _ in moves], dtype=object), "orders": [n for _, n in moves]})
-
-
 def order_status_stream(spark: SparkSession, orders: DataFrame, landing: str, result_dir: str, checkpoint: str,
                         max_files: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Follow every status change that has landed; return the number of orders in each current status.
 
-    The state of an order is its latest change, so late and repeated changes alter nothing. Each
-    batch stores how many orders each status gained or lost (``result_dir/batch=<id>``, rewritten
-    whole if the batch is replayed); the counts are those of ``orders`` plus all such moves.
+    The state of an order is its changes, each with the time of the batch that brought it, so late and
+    repeated changes alter nothing and the status before this batch is known. Each batch stores how many
+    orders each status gained or lost (``result_dir/batch=<id>``, rewritten whole if the batch is replayed);
+    the counts are those of ``orders`` plus all such moves.
     """
-    ship_package(spark)
     reader = spark.readStream.schema(STATUS_CHANGES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    start = orders.select("order_id", normalize_label("status").alias("old"), F.lit(True).alias("known"))
-    changes = reader.parquet(landing).select("order_id", "status_change_id", F.date_format("changed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("at"),
-                                             normalize_label("status").alias("status"))
-    moves = changes.join(start, "order_id", "left").groupBy("order_id").applyInPandasWithState(
-        _moves, "status string, orders bigint", "at string, number bigint, status string", "update", "NoTimeout")
+    start = orders.select("order_id", normalize_label("status").alias("old"))
+    first = start.groupBy("order_id").agg(F.max("old").alias("old"), F.lit(True).alias("known"))
+    now = F.current_timestamp()  # one value for all rows of a batch, also when it is replayed
+    changes = reader.parquet(landing).withColumns({"status": normalize_label("status"), "arrived": now}).groupBy("order_id").agg(
+        F.collect_set(F.struct("changed_at", "status_change_id", "status", "arrived")).alias("changes"))
+    latest = changes.withColumn("now", now).select(
+        "order_id", F.array_max("changes")["status"].alias("status"),
+        F.array_max(F.filter("changes", lambda c: c["arrived"] != F.col("now"))).alias("before"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("status").agg(F.sum("orders").alias("orders")).write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
-
-    _run(moves.writeStream.outputMode("update").foreachBatch(store), checkpoint, state_partitions)
+        left = F.when(F.col("before").isNotNull(), F.col("before.status")).otherwise(F.col("old"))
+        leaves = F.col("before").isNotNull() | F.col("known").isNotNull()
+        moves = batch.join(first, "order_id", "left").select(F.inline(F.array(
+            F.struct("status", F.lit(1).alias("orders")),
+            F.struct(left.alias("status"), F.when(leaves, -1).otherwise(0).alias("orders")))))
+        moves.groupBy("status").agg(F.sum("orders").alias("orders")).write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(store), checkpoint, state_partitions)
     moved = spark.read.schema("status string, orders bigint, batch bigint").parquet(result_dir).select("status", "orders")
     counts = start.groupBy(F.col("old").alias("status")).agg(F.count(F.lit(1)).alias("orders")).unionByName(moved)
     return counts.groupBy("status").agg(F.sum("orders").alias("orders")).where("orders != 0")

@@ -66,6 +66,19 @@ def test_status_counts_follow_the_latest_change(spark, scratch):
     assert seen == [{"shipped": 2, None: 1, "pending": 1}, {"shipped": 1, None: 2, "pending": 1}]
 
 
+def test_status_changes_are_followed_without_a_python_call_for_each_order(spark, scratch):
+    orders = spark.createDataFrame([(1, "Pending"), (2, "Pending")], "order_id bigint, status string")
+    # Made-up changes: the second file holds an older change of order 1 and a newer one of order 2.
+    for n, rows in enumerate([[(1, 1, "2024-01-05", "Shipped"), (2, 2, "2024-01-05", "Shipped")],
+                              [(3, 1, "2024-01-02", "Cancelled"), (4, 2, "2024-01-06", "Delivered")]]):
+        step = spark.createDataFrame(rows, "status_change_id bigint, order_id bigint, at string, status string").coalesce(1)
+        step.selectExpr("status_change_id", "order_id", "cast(at as timestamp_ntz) changed_at", "status").write.mode("append").parquet(f"{scratch}/landing")
+    counts = jobs.order_status_stream(spark, orders, f"{scratch}/landing", f"{scratch}/result", f"{scratch}/checkpoint", 1, 2)
+    assert {r.status: r.orders for r in counts.collect()} == {"shipped": 1, "delivered": 1}
+    state = "".join(r.value for r in spark.read.text(f"{scratch}/checkpoint/state/0/_metadata/*").collect())
+    assert "stateStoreSave" in state and "Pandas" not in state and "flatMapGroups" not in state
+
+
 def test_accepted_portal_reviews_join_the_stored_ones(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     verdicts = facts.load_portal_reviews_to(spark, root, f"{scratch}/out")
